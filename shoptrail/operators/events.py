@@ -130,3 +130,10 @@ def record_text(topic: Column | str, value: Column | str) -> Column:
 def format_records(records: DataFrame) -> DataFrame:
     """Each record rendered as a labelled text block."""
     return records.select(*RECORD_KEY, record_text("topic", "value").alias("text"))
+
+
+# DuckDB statement of the de-duplicated records.
+DISTINCT_RECORDS_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", value
+FROM topic_records
+"""

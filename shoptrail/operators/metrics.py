@@ -172,3 +172,79 @@ def label_check(samples: DataFrame, catalog_topics: list[str], metric: str = MET
         )
         .withColumn("cleaned_match", cleaned_match(F.col("topic"), catalog_topics))
     )
+
+
+# DuckDB statements of the counter and sample reports.
+TOPIC_SAMPLES_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records
+           WHERE topic IN (SELECT topic FROM topic_catalog WHERE kind = 'shopping')),
+t AS (SELECT topic, make_timestamp((epoch_us("timestamp") // 15000000 + 1) * 15000000) AS sample_time, count(*) AS n
+      FROM r GROUP BY ALL)
+SELECT topic, sample_time,
+       CAST(sum(n) OVER (PARTITION BY topic ORDER BY sample_time) AS BIGINT) AS total
+FROM t
+"""
+
+TOPIC_METRIC_LINES_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records
+           WHERE topic IN (SELECT topic FROM topic_catalog WHERE kind = 'shopping'))
+SELECT '# HELP shopping_events_total Total shopping events processed' AS line
+UNION ALL SELECT '# TYPE shopping_events_total counter'
+UNION ALL SELECT 'shopping_events_total{topic="' || topic || '"} ' || CAST(count(*) AS VARCHAR) || '.0'
+FROM r GROUP BY topic
+"""
+
+METRIC_SAMPLE_CLEANING_SQL = """
+SELECT DISTINCT ON (metric, job, instance, topic, sample_time)
+       metric, job, instance, topic, sample_time, value
+FROM metric_samples WHERE lower(CAST(value AS VARCHAR)) <> 'nan'
+"""
+
+COUNTER_INCREASE_SQL = """
+WITH c AS (""" + METRIC_SAMPLE_CLEANING_SQL + """),
+s AS (SELECT *, lag(value) OVER (PARTITION BY job, instance, topic ORDER BY sample_time) AS previous
+      FROM c WHERE metric = 'shopping_events_total')
+SELECT instance, topic, date_trunc('hour', sample_time) AS hour_start,
+       sum(CASE WHEN value >= previous THEN value - previous ELSE value END) AS increase
+FROM s WHERE previous IS NOT NULL GROUP BY ALL
+"""
+
+COUNTER_RESETS_SQL = """
+WITH c AS (""" + METRIC_SAMPLE_CLEANING_SQL + """),
+s AS (SELECT *, lag(value) OVER (PARTITION BY job, instance, topic ORDER BY sample_time) AS previous
+      FROM c WHERE metric = 'shopping_events_total')
+SELECT instance, topic, sample_time AS reset_time, previous AS value_before, value AS value_after
+FROM s WHERE value < previous
+"""
+
+SCRAPE_GAPS_SQL = """
+WITH u AS (SELECT DISTINCT ON (metric, job, instance, topic, sample_time) instance, sample_time, value
+           FROM metric_samples WHERE metric = 'up'),
+m AS (SELECT *, sum(CASE WHEN value <> 0 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY instance ORDER BY sample_time ROWS UNBOUNDED PRECEDING) AS run,
+             lead(sample_time) OVER (PARTITION BY instance ORDER BY sample_time) AS next_time,
+             lead(value) OVER (PARTITION BY instance ORDER BY sample_time) AS next_value
+      FROM u)
+SELECT instance, min(sample_time) AS gap_start,
+       max(CASE WHEN next_value = 1 THEN next_time END) AS gap_end,
+       count(*) AS failed_scrapes
+FROM m WHERE value = 0 GROUP BY instance, run
+"""
+
+UP_RATIO_SQL = """
+WITH u AS (SELECT DISTINCT ON (metric, job, instance, topic, sample_time) * FROM metric_samples WHERE metric = 'up')
+SELECT instance, date_trunc('hour', sample_time) AS hour_start, count(*) AS scrapes,
+       count(*) FILTER (WHERE value = 1) AS successes,
+       count(*) FILTER (WHERE value = 1) / count(*) AS up_ratio
+FROM u GROUP BY ALL
+"""
+
+
+LABEL_CHECK_SQL = """
+WITH s AS (SELECT DISTINCT ON (metric, job, instance, topic, sample_time) * FROM metric_samples
+           WHERE metric = 'shopping_events_total'),
+b AS (SELECT * FROM s WHERE topic IS NULL OR topic NOT IN (SELECT topic FROM topic_catalog))
+SELECT instance, topic, count(*) AS sample_count, min(sample_time) AS first_seen, max(sample_time) AS last_seen,
+       (SELECT min(c.topic) FROM topic_catalog c WHERE lower(c.topic) = lower(trim(b.topic))) AS cleaned_match
+FROM b GROUP BY instance, topic
+"""

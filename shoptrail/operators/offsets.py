@@ -187,3 +187,47 @@ def commit_regressions(commits: DataFrame) -> DataFrame:
         .withColumn("previous_offset", F.lag("committed_offset").over(w))
         .filter(F.col("committed_offset") < F.col("previous_offset"))
     )
+
+
+# DuckDB statements of the offset and commit reports.
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM o)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt - "offset" > 1
+"""
+
+RETRY_DUPLICATES_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records
+           WHERE value IS NOT NULL AND octet_length(value) > 0)
+SELECT a.topic, a."partition", a."offset", max(b."offset") AS original_offset
+FROM r a JOIN r b
+  ON a.topic = b.topic AND a."partition" = b."partition" AND a.value = b.value
+ AND b."offset" < a."offset"
+ AND a."timestamp" - b."timestamp" BETWEEN INTERVAL 0 SECOND AND INTERVAL 10 SECOND
+GROUP BY ALL
+"""
+
+LATEST_OFFSET_COMMITS_SQL = """
+SELECT group_id, topic, "partition", committed_offset, commit_time, metadata
+FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+        ORDER BY commit_time DESC, committed_offset DESC, metadata ASC NULLS LAST) AS rn
+      FROM offset_commits)
+WHERE rn = 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH c AS (""" + LATEST_OFFSET_COMMITS_SQL + """),
+e AS (SELECT topic, "partition", max("offset") + 1 AS log_end_offset FROM topic_records GROUP BY ALL)
+SELECT c.group_id, c.topic, c."partition", c.committed_offset,
+       CAST(coalesce(e.log_end_offset, 0) AS BIGINT) AS log_end_offset,
+       CAST(coalesce(e.log_end_offset, 0) - c.committed_offset AS BIGINT) AS lag
+FROM c LEFT JOIN e ON c.topic = e.topic AND c."partition" = e."partition"
+"""
+
+COMMIT_REGRESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT group_id, topic, "partition", commit_time, committed_offset FROM offset_commits),
+p AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                ORDER BY commit_time, committed_offset) AS previous_offset FROM d)
+SELECT * FROM p WHERE committed_offset < previous_offset
+"""

@@ -176,3 +176,25 @@ def action_burst_minutes(
         )
         .filter((F.col("event_count") >= min_events) & (F.col("event_count") > F.lit(factor) * F.col("baseline")))
     )
+
+
+# DuckDB statements of the record-level reports, over the stored tables.
+INGEST_RATE_PER_MINUTE_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records)
+SELECT topic, date_trunc('minute', "timestamp") AS minute_start,
+       count(*) AS record_count,
+       CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS payload_bytes
+FROM r GROUP BY ALL
+"""
+
+TOPIC_PARTITION_SKEW_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records),
+p AS (SELECT topic, "partition", count(*) AS record_count,
+             min("offset") AS first_offset, max("offset") AS last_offset,
+             min("timestamp") AS first_publish, max("timestamp") AS last_publish
+      FROM r GROUP BY ALL)
+SELECT topic, "partition", record_count,
+       record_count / sum(record_count) OVER (PARTITION BY topic) AS share,
+       first_offset, last_offset, first_publish, last_publish
+FROM p
+"""
