@@ -26,8 +26,8 @@ def decode_payload(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-def parse_payload(value: Column | str) -> Column:
-    """The five typed event fields as a struct.
+def parse_payload(value: Column | str, fields: list[str] | None = None) -> Column:
+    """The five typed event fields (or the named subset) as a struct.
 
     Field names match exactly (case-sensitive) and other keys are ignored;
     single-quoted strings and white space around the object are accepted.

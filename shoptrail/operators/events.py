@@ -32,8 +32,9 @@ def decode_records(records: DataFrame) -> DataFrame:
     return records.select(decode_payload("value").alias("value"))
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Each record with its five typed event fields, flattened.
+def parse_records(records: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Each record with its five typed event fields (or the named ones),
+    flattened.
 
     The record's own ``value`` bytes are dropped before the event's
     ``value`` field is lifted, since the name is used twice.
@@ -43,7 +44,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "timestamp",
-        parse_payload("value").alias("event"),
+        parse_payload("value", fields).alias("event"),
     ).select("topic", "partition", "offset", "timestamp", "event.*")
 
 
@@ -51,13 +52,15 @@ def shopping_events(
     records: DataFrame,
     topics: list[str] | tuple[str, ...] = SHOPPING_TOPICS,
     dedupe: bool = True,
+    fields: list[str] | None = None,
 ) -> DataFrame:
-    """Distinct records of the shopping topics, parsed.
+    """Distinct records of the shopping topics, parsed (all five event
+    fields, or only the named ones).
 
     Parsing runs before the de-duplication shuffle so that only the parsed
     columns a query uses travel through it, not the payload bytes.
     """
-    parsed = parse_records(on_topics(records, topics))
+    parsed = parse_records(on_topics(records, topics), fields)
     return distinct_records(parsed) if dedupe else parsed
 
 

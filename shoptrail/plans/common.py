@@ -29,6 +29,6 @@ def distinct_shopping(spark: SparkSession, base: str) -> DataFrame:
     return distinct_records(on_topics(records(spark, base), shopping_topics(spark, base)))
 
 
-def events(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct shopping records, parsed."""
-    return shopping_events(records(spark, base), shopping_topics(spark, base))
+def events(spark: SparkSession, base: str, fields: list[str] | None = None) -> DataFrame:
+    """Distinct shopping records, parsed (all event fields or the named ones)."""
+    return shopping_events(records(spark, base), shopping_topics(spark, base), fields=fields)

@@ -137,7 +137,7 @@ def batch_window_documents_job(spark: SparkSession, base: str, collection: str |
     """Recount every stored record per minute and action (open windows
     included) and upsert the counts into the document collection."""
     docs = DocumentCollection(collection or os.path.join(run_folder(spark, "documents"), "collection"))
-    counts = window_counts(common.events(spark, base), "action_type")
+    counts = window_counts(common.events(spark, base, ["shopping_timestamp", "action_type"]), "action_type")
     docs.write(counts, f"batch-{os.path.basename(run_folder(spark, 'recount'))}")
     return docs.read(spark).select(*WINDOW_COUNT_COLUMNS)
 

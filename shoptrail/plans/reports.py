@@ -14,6 +14,12 @@ from shoptrail.sources.tables import read_table
 from shoptrail.sources.topics import catalog_topics
 
 
+# Event fields each report parses; the rest of the payload is skipped.
+TIME = ["shopping_timestamp"]
+TIME_ACTION = ["shopping_timestamp", "action_type"]
+SEARCH = ["shopping_timestamp", "action_type", "value"]
+
+
 # --- events --------------------------------------------------------------
 
 def parsed_events(spark: SparkSession, base: str) -> DataFrame:
@@ -38,37 +44,37 @@ def formatted_records(spark: SparkSession, base: str) -> DataFrame:
 
 def action_window_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per-minute action counts over all stored records, open windows included."""
-    return window_counts(common.events(spark, base), "action_type")
+    return window_counts(common.events(spark, base, TIME_ACTION), "action_type")
 
 
 def topic_window_counts(spark: SparkSession, base: str) -> DataFrame:
-    return window_counts(common.events(spark, base), ["topic", "action_type"])
+    return window_counts(common.events(spark, base, TIME_ACTION), ["topic", "action_type"])
 
 
 def element_window_counts(spark: SparkSession, base: str) -> DataFrame:
-    return window_counts(common.events(spark, base), "target")
+    return window_counts(common.events(spark, base, ["shopping_timestamp", "target"]), "target")
 
 
 # --- traffic -------------------------------------------------------------
 
 def topic_action_matrix(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.topic_action_matrix(common.events(spark, base))
+    return traffic.topic_action_matrix(common.events(spark, base, ["action_type"]))
 
 
 def action_topic_rollup(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.action_topic_rollup(common.events(spark, base))
+    return traffic.action_topic_rollup(common.events(spark, base, TIME_ACTION))
 
 
 def publish_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.publish_delay_quantiles(common.events(spark, base))
+    return traffic.publish_delay_quantiles(common.events(spark, base, TIME))
 
 
 def late_share_by_hour(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.late_share_by_hour(common.events(spark, base))
+    return traffic.late_share_by_hour(common.events(spark, base, TIME))
 
 
 def action_burst_minutes(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.action_burst_minutes(common.events(spark, base))
+    return traffic.action_burst_minutes(common.events(spark, base, TIME))
 
 
 def ingest_rate_per_minute(spark: SparkSession, base: str) -> DataFrame:
@@ -80,17 +86,17 @@ def topic_partition_skew(spark: SparkSession, base: str) -> DataFrame:
 
 
 def url_host_counts(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.url_host_counts(common.events(spark, base))
+    return traffic.url_host_counts(common.events(spark, base, ["shopping_timestamp", "url"]))
 
 
 # --- search --------------------------------------------------------------
 
 def approx_distinct_search_terms(spark: SparkSession, base: str) -> DataFrame:
-    return search.approx_distinct_search_terms(search.search_terms(common.events(spark, base)))
+    return search.approx_distinct_search_terms(search.search_terms(common.events(spark, base, SEARCH)))
 
 
 def top_search_terms(spark: SparkSession, base: str) -> DataFrame:
-    return search.top_search_terms(search.search_terms(common.events(spark, base)))
+    return search.top_search_terms(search.search_terms(common.events(spark, base, SEARCH)))
 
 
 # --- payload quality -----------------------------------------------------
@@ -116,7 +122,7 @@ def payload_size_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unknown_actions(spark: SparkSession, base: str) -> DataFrame:
-    return quality.unknown_actions(common.events(spark, base), read_table(spark, base, "action_catalog"))
+    return quality.unknown_actions(common.events(spark, base, ["action_type"]), read_table(spark, base, "action_catalog"))
 
 
 def topic_catalog_check(spark: SparkSession, base: str) -> DataFrame:
@@ -206,20 +212,20 @@ def metric_label_check(spark: SparkSession, base: str) -> DataFrame:
 # --- hour-by-hour arrival ------------------------------------------------
 
 def watermark_progress(spark: SparkSession, base: str) -> DataFrame:
-    return arrival.watermark_progress(common.events(spark, base))
+    return arrival.watermark_progress(common.events(spark, base, TIME))
 
 
 def late_events(spark: SparkSession, base: str) -> DataFrame:
-    return arrival.late_events(common.events(spark, base))
+    return arrival.late_events(common.events(spark, base, TIME_ACTION))
 
 
 def late_drop_report(spark: SparkSession, base: str) -> DataFrame:
-    return arrival.late_drop_report(common.events(spark, base))
+    return arrival.late_drop_report(common.events(spark, base, TIME_ACTION))
 
 
 def running_window_counts(spark: SparkSession, base: str) -> DataFrame:
-    return arrival.running_window_counts(common.events(spark, base))
+    return arrival.running_window_counts(common.events(spark, base, TIME_ACTION))
 
 
 def stream_batch_reconcile(spark: SparkSession, base: str) -> DataFrame:
-    return arrival.stream_batch_reconcile(common.events(spark, base))
+    return arrival.stream_batch_reconcile(common.events(spark, base, TIME_ACTION))
