@@ -36,8 +36,13 @@ def parse_payload(value: Column | str, fields: list[str] | None = None) -> Colum
     a space, an optional fraction and zone (UTC when absent), or a JSON
     integer of epoch seconds; anything else nulls that field alone. A null,
     empty, cut-off or non-object payload gives five nulls.
+
+    Parsing is the costly step of most queries, and Spark does not narrow
+    the schema through a de-duplication, so callers that need only some
+    fields name them here.
     """
-    return F.from_json(decode_payload(value), EVENT_SCHEMA, _JSON_OPTIONS)
+    schema = EVENT_SCHEMA if fields is None else T.StructType([EVENT_SCHEMA[f] for f in fields])
+    return F.from_json(decode_payload(value), schema, _JSON_OPTIONS)
 
 
 def parse_payload_text(value: Column | str, fields: list[str] | None = None) -> Column:
