@@ -28,6 +28,7 @@ from shoptrail.sources.topics import stream_records
 from shoptrail.streaming.jobs import (
     FanOut,
     run_to_end,
+    start_clock_sampled_totals,
     start_subscription,
     start_topic_metrics,
     start_window_documents,
@@ -233,6 +234,22 @@ def window_fanout_job(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+def clock_sampled_topic_totals(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
+    """Per-topic running totals stamped with the processing time of each
+    micro-batch; the stored records drain as fast as they can be read."""
+    root = run_folder(spark, "clock-samples")
+    folder = os.path.join(root, "samples")
+    use_utc(spark)
+    source = stream_records(spark, base, file_glob=RECORDS_FILE, max_files_per_trigger=files_per_batch)
+    run_to_end(
+        start_clock_sampled_totals(
+            source, folder, os.path.join(root, "checkpoint"),
+            topics=common.shopping_topics(spark, base), trigger={"availableNow": True},
+        )
+    )
+    return spark.read.parquet(folder).select("topic", "sample_time", "total", "batch_id")
+
+
 def subscribe_topics_job(spark: SparkSession, base: str, first_start: str = EXPORT_FIRST_START) -> DataFrame:
     """Merge the shopping topics into one stream from the recorded first
     start; returns the records the subscription delivered."""
