@@ -21,11 +21,6 @@ from shoptrail.config import WATERMARK_DELAY, WINDOW
 from shoptrail.functions.timeutil import minus_delay, to_millis
 from shoptrail.operators.windows import event_window
 
-# Batches are publish hours, so there is one row per hour of the time span;
-# above this many the batch table is joined by shuffle instead of broadcast.
-MAX_BROADCAST_BATCHES = 1_000_000
-
-
 def arrival_batches(events: DataFrame, batch: str = "hour", delay: str = WATERMARK_DELAY) -> DataFrame:
     """One row per arrival batch: record count, watermark in force during
     it, watermark after it, and the late-drop threshold its records face.
@@ -39,6 +34,7 @@ def arrival_batches(events: DataFrame, batch: str = "hour", delay: str = WATERMA
     )
     upto = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, 0)
     prior = Window.orderBy("batch_start")
+    everything = Window.partitionBy()
     with_max = per_batch.withColumn("max_after", F.max("batch_max").over(upto))
     return (
         with_max.withColumn("max_before", F.lag("max_after", 1).over(prior))
@@ -49,6 +45,7 @@ def arrival_batches(events: DataFrame, batch: str = "hour", delay: str = WATERMA
             minus_delay("max_before", delay).alias("watermark_in_force"),
             minus_delay("max_after", delay).alias("watermark_after"),
             minus_delay("max_before_prev", delay).alias("drop_threshold"),
+            minus_delay(F.max("batch_max").over(everything), delay).alias("final_watermark"),
         )
     )
 
@@ -59,15 +56,11 @@ def watermark_progress(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataF
     )
 
 
-def final_watermark(batches: DataFrame) -> DataFrame:
-    return batches.agg(F.max("watermark_after").alias("final_watermark"))
-
-
 def _with_batch(events: DataFrame, batches: DataFrame) -> DataFrame:
-    n = batches.count()
-    side = batches.select("batch_start", "drop_threshold")
-    if n <= MAX_BROADCAST_BATCHES:
-        side = F.broadcast(side)
+    """Attach each record's batch thresholds. The batch table has one row
+    per hour of the span; adaptive execution broadcasts it once its
+    measured size is under the broadcast threshold, else it shuffles."""
+    side = batches.select("batch_start", "drop_threshold", "final_watermark")
     return events.withColumn("batch_start", F.date_trunc("hour", "timestamp")).join(side, "batch_start")
 
 
@@ -92,12 +85,13 @@ def _kept_counts(judged: DataFrame) -> DataFrame:
     return (
         judged.filter(~F.col("dropped"))
         .groupBy("window", "action_type")
-        .agg(F.count(F.lit(1)).alias("event_count"))
+        .agg(F.count(F.lit(1)).alias("event_count"), F.max("final_watermark").alias("final_watermark"))
         .select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "action_type",
             "event_count",
+            "final_watermark",
         )
     )
 
@@ -105,17 +99,14 @@ def _kept_counts(judged: DataFrame) -> DataFrame:
 def running_window_counts(events: DataFrame, window: str = WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Final per-window counts of an update-mode stream: every window with a
     kept record, open or closed."""
-    return _kept_counts(judged_events(events, window, delay))
+    return _kept_counts(judged_events(events, window, delay)).drop("final_watermark")
 
 
 def late_events(events: DataFrame, window: str = WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Closed-window counts of an append-mode stream: windows ending at or
     before the final watermark, late records excluded."""
-    batches = arrival_batches(events, delay=delay)
-    counts = _kept_counts(judged_events(events, window, delay, batches))
-    return counts.crossJoin(final_watermark(batches)).filter(
-        F.col("window_end") <= F.col("final_watermark")
-    ).drop("final_watermark")
+    counts = _kept_counts(judged_events(events, window, delay))
+    return counts.filter(F.col("window_end") <= F.col("final_watermark")).drop("final_watermark")
 
 
 def late_drop_report(events: DataFrame, window: str = WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -134,15 +125,14 @@ def late_drop_report(events: DataFrame, window: str = WINDOW, delay: str = WATER
 def stream_batch_reconcile(events: DataFrame, window: str = WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Closed windows where late drops made the stream's count differ from
     a full batch recount."""
-    batches = arrival_batches(events, delay=delay)
-    judged = judged_events(events, window, delay, batches)
+    judged = judged_events(events, window, delay)
     counts = (
         judged.groupBy("window", "action_type")
         .agg(
             F.count(F.lit(1)).alias("batch_count"),
             F.count(F.when(~F.col("dropped"), 1)).alias("stream_count"),
+            F.max("final_watermark").alias("final_watermark"),
         )
-        .crossJoin(final_watermark(batches))
         .filter(F.col("window.end") <= F.col("final_watermark"))
     )
     return counts.filter(F.col("batch_count") != F.col("stream_count")).select(

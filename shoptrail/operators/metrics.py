@@ -62,8 +62,11 @@ def topic_samples_filled(records: DataFrame, seconds: int = SCRAPE_SECONDS) -> D
     to the first tick after the newest record; idle ticks repeat the last
     total."""
     samples = topic_samples(records, seconds)
-    last_tick = records.agg(tick_after(F.max("timestamp"), seconds).alias("last_tick"))
-    spans = samples.groupBy("topic").agg(F.min("sample_time").alias("first_tick")).crossJoin(last_tick)
+    # The tick after the newest record is the greatest sample tick of any
+    # topic; it is spread over the (one row per topic) span table.
+    spans = samples.groupBy("topic").agg(
+        F.min("sample_time").alias("first_tick"), F.max("sample_time").alias("topic_last")
+    ).withColumn("last_tick", F.max("topic_last").over(Window.partitionBy()))
     ticks = spans.select(
         "topic",
         F.explode(

@@ -14,13 +14,23 @@ TERM_BUCKETS = 64
 
 
 def search_terms(events: DataFrame) -> DataFrame:
-    """Day and normalised search text of every 'search' event with a time
-    and a value."""
-    return events.filter(
-        (F.col("action_type") == "search")
-        & F.col("shopping_timestamp").isNotNull()
-        & F.col("value").isNotNull()
-    ).select(F.to_date("shopping_timestamp").alias("day"), search_term("value").alias("term"))
+    """Normalised search texts per day, with how many searches sent them.
+
+    Searches are first counted per day and exact text in the JVM (a partial
+    aggregate, so a burst of one text costs one row per task); only the
+    distinct texts then pass through the Python normaliser, and equal terms
+    are summed again.
+    """
+    raw = (
+        events.filter(
+            (F.col("action_type") == "search")
+            & F.col("shopping_timestamp").isNotNull()
+            & F.col("value").isNotNull()
+        )
+        .groupBy(F.to_date("shopping_timestamp").alias("day"), "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return raw.select("day", search_term("value").alias("term"), "n")
 
 
 def approx_distinct_search_terms(terms: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -37,7 +47,7 @@ def top_search_terms(terms: DataFrame, k: int = TOP_TERMS, buckets: int = TERM_B
     row per task. The ranking is exact and two-level: the top ``k`` of each
     hash bucket first, then the top ``k`` of those per day.
     """
-    counts = terms.groupBy("day", "term").agg(F.count(F.lit(1)).alias("search_count"))
+    counts = terms.groupBy("day", "term").agg(F.sum("n").cast("bigint").alias("search_count"))
     order = [F.col("search_count").desc(), F.col("term").asc()]
     bucket = F.pmod(F.xxhash64("term"), F.lit(buckets))
     local = (
