@@ -198,3 +198,14 @@ SELECT topic, "partition", record_count,
        first_offset, last_offset, first_publish, last_publish
 FROM p
 """
+
+
+def partition_rate_per_minute(records: DataFrame) -> DataFrame:
+    """Records per topic partition and publish minute, with the partition's
+    share of its topic in that minute, to see when a partition runs hot.
+    The share is a window over the per-minute counts of one topic."""
+    per = records.groupBy("topic", "partition", F.date_trunc("minute", "timestamp").alias("minute_start")).agg(
+        F.count(F.lit(1)).alias("record_count")
+    )
+    topic_minute = Window.partitionBy("topic", "minute_start")
+    return per.withColumn("share", F.col("record_count") / F.sum("record_count").over(topic_minute))

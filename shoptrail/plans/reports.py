@@ -85,6 +85,10 @@ def topic_partition_skew(spark: SparkSession, base: str) -> DataFrame:
     return traffic.topic_partition_skew(common.distinct_all(spark, base))
 
 
+def partition_rate_per_minute(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.partition_rate_per_minute(common.distinct_all(spark, base))
+
+
 def url_host_counts(spark: SparkSession, base: str) -> DataFrame:
     return traffic.url_host_counts(common.events(spark, base, ["shopping_timestamp", "url"]))
 
@@ -117,6 +121,10 @@ def event_time_formats(spark: SparkSession, base: str) -> DataFrame:
     return quality.event_time_formats(common.distinct_shopping(spark, base))
 
 
+def payload_field_types(spark: SparkSession, base: str) -> DataFrame:
+    return quality.payload_field_types(common.distinct_shopping(spark, base))
+
+
 def payload_size_profile(spark: SparkSession, base: str) -> DataFrame:
     return quality.payload_size_profile(common.distinct_all(spark, base))
 

@@ -5,7 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shoptrail.operators import metrics, offsets, search, traffic
+from shoptrail.operators import metrics, offsets, quality, search, traffic
 from shoptrail.operators.events import distinct_records
 
 T0 = dt.datetime(2024, 1, 1)
@@ -190,3 +190,26 @@ def test_publish_delay_quantiles_ordered(spark):
     r = traffic.publish_delay_quantiles(spark.createDataFrame(rows, EVENTS)).first()
     assert r.record_count == 1000 and r.max_delay == 999.0
     assert abs(r.p50 - 500) <= 10 and abs(r.p90 - 900) <= 10 and r.p50 <= r.p90 <= r.p99 <= r.max_delay
+
+
+def test_payload_field_types(spark):
+    rows = [
+        ("t", 0, 0, T0, b'{"shopping_timestamp": "2024-01-01T00:00:00Z", "action_type": null, "target": {"slot": 1}, "value": 12.5, "url": [1]}'),
+        ("t", 0, 1, T0, b'{"shopping_timestamp": 1704067200, "action_type": true}'),
+        ("t", 0, 2, T0, b"{'action_type': 'click'}"),
+        ("t", 0, 3, T0, b"not json"),
+    ]
+    got = {(r.field, r.json_type): r.record_count for r in quality.payload_field_types(spark.createDataFrame(rows, REC)).collect()}
+    assert got == {
+        ("shopping_timestamp", "string"): 1, ("shopping_timestamp", "number"): 1, ("shopping_timestamp", "lenient"): 1,
+        ("action_type", "null"): 1, ("action_type", "boolean"): 1, ("action_type", "lenient"): 1,
+        ("target", "object"): 1, ("target", "missing"): 1, ("target", "lenient"): 1,
+        ("value", "number"): 1, ("value", "missing"): 1, ("value", "lenient"): 1,
+        ("url", "array"): 1, ("url", "missing"): 1, ("url", "lenient"): 1,
+    }
+
+
+def test_partition_rate_shares_sum_to_one(spark):
+    rows = [("a", p, i, sec(s), b"x") for i, (p, s) in enumerate([(0, 1), (0, 2), (1, 3), (0, 70)])]
+    got = sorted(map(tuple, traffic.partition_rate_per_minute(spark.createDataFrame(rows, REC)).collect()))
+    assert got == [("a", 0, T0, 2, 2 / 3), ("a", 0, sec(60), 1, 1.0), ("a", 1, T0, 1, 1 / 3)]
