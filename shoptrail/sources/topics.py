@@ -23,15 +23,10 @@ def catalog_topics(catalog: DataFrame, kind: str | None = "shopping") -> list[st
     the driver, where they become a pushed-down ``IN`` filter.
     """
     chosen = catalog if kind is None else catalog.filter(F.col("kind") == kind)
-    rows = (
-        chosen.select("topic")
-        .distinct()
-        .limit(MAX_CATALOG_TOPICS + 1)
-        .collect()
-    )
+    rows = chosen.select("topic").limit(MAX_CATALOG_TOPICS + 1).collect()
     if len(rows) > MAX_CATALOG_TOPICS:
         raise ValueError(f"more than {MAX_CATALOG_TOPICS} topics of kind {kind!r} in the catalog")
-    return sorted(r.topic for r in rows if r.topic is not None)
+    return sorted({r.topic for r in rows if r.topic is not None})
 
 
 def on_topics(records: DataFrame, topics: list[str] | tuple[str, ...] = SHOPPING_TOPICS) -> DataFrame:
