@@ -23,7 +23,7 @@ from shoptrail.schema import RECORD_KEY, WINDOW_COUNT_COLUMNS
 from shoptrail.sinks.documents import DocumentCollection
 from shoptrail.sinks.push import FolderReceiver
 from shoptrail.sinks.topics import publish_to_folders
-from shoptrail.sources.tables import read_table, table_path
+from shoptrail.sources.tables import read_table
 from shoptrail.sources.topics import stream_records
 from shoptrail.streaming.jobs import (
     FanOut,
@@ -64,10 +64,12 @@ def dedupe_records_job(spark: SparkSession, base: str) -> DataFrame:
     return _write_parquet(spark, common.distinct_all(spark, base), out)
 
 
-def quarantine_job(spark: SparkSession, base: str) -> DataFrame:
+def quarantine_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Route unusable shopping payloads to a quarantine with their reason,
-    and clean records onward; returns every record's status."""
-    root = run_folder(spark, "quarantine")
+    and clean records onward; returns every record's status. The output
+    folder (fresh by default) holds both, partitioned by status; read them
+    with ``quarantined`` and ``clean_records``."""
+    root = folder or run_folder(spark, "quarantine")
     checked = quality.payload_quarantine(common.distinct_shopping(spark, base))
     checked.write.mode("errorifexists").partitionBy("status").parquet(os.path.join(root, "checked"))
     stored = spark.read.parquet(os.path.join(root, "checked"))
@@ -262,7 +264,3 @@ def subscribe_topics_job(spark: SparkSession, base: str, first_start: str = EXPO
         )
     )
     return spark.read.parquet(out).select("topic", "partition", "offset", "timestamp", "value")
-
-
-def records_path(base: str) -> str:
-    return table_path(base, "topic_records")

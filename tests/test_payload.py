@@ -115,3 +115,27 @@ def test_format_records_block(spark):
         "URL          : None"
     )
     assert texts[6].count("None") == 5
+
+
+def test_decode_and_schemaless_lookup(spark):
+    from shoptrail.operators.events import decode_records, extract_fields
+
+    df = spark.createDataFrame(
+        [("t", 0, 0, T0, b'{"a": "x", "b": {"c": 1}}'), ("t", 0, 1, T0, b"\xff plain")],
+        "topic string, partition int, offset bigint, timestamp timestamp, value binary",
+    )
+    assert sorted(r.value for r in decode_records(df).collect()) == ['{"a": "x", "b": {"c": 1}}', "� plain"]
+    got = {r.offset: (r.topic, r.a, r.b, r.missing) for r in extract_fields(df, ["a", "b", "missing"]).collect()}
+    assert got == {0: ("t", "x", '{"c":1}', None), 1: ("t", None, None, None)}
+
+
+def test_quarantine_routes_records_by_reason(spark, small, tmp_path):
+    from shoptrail.plans.jobs import clean_records, quarantine_job, quarantined
+
+    folder = str(tmp_path / "q")
+    statuses = quarantine_job(spark, small, folder)
+    bad = quarantined(spark, folder)
+    good = clean_records(spark, folder)
+    assert bad.count() + good.count() == statuses.count()
+    assert bad.filter("status = 'ok'").count() == 0 and "status" not in good.columns
+    assert bad.count() == statuses.filter("status != 'ok'").count() > 0
