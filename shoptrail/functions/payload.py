@@ -95,7 +95,7 @@ TIME_FORM_PATTERNS = (
 
 
 def time_form(value: Column | str) -> Column:
-    """The shape of the payload's event-time field, judged by shape only."""
+    """The shape of the payload's event-time field, told apart by shape only."""
     v = _col(value)
     keys = payload_keys(v)
     text = parse_payload_text(v, ["shopping_timestamp"]).getField("shopping_timestamp")

@@ -5,7 +5,7 @@ outcome of the watermarked window count is fully determined by per-hour
 maxima of event time: the watermark after batch k is the greatest event
 time so far (cut to milliseconds) minus the delay, and a record of batch k
 is dropped as late when its window ended at or before the watermark in
-force during batch k-1 (one batch of grace, as Spark judges lateness
+force during batch k-1 (one batch of grace, as Spark decides lateness
 against the previous batch's watermark). These operators compute that
 outcome declaratively, so a month of hourly batches is one distributed job
 instead of hundreds of sequential micro-batches. ``shoptrail.streaming``
@@ -64,7 +64,7 @@ def _with_batch(events: DataFrame, batches: DataFrame) -> DataFrame:
     return events.withColumn("batch_start", F.date_trunc("hour", "timestamp")).join(side, "batch_start")
 
 
-def judged_events(
+def late_flagged_events(
     events: DataFrame,
     window: str = WINDOW,
     delay: str = WATERMARK_DELAY,
@@ -81,9 +81,9 @@ def judged_events(
     return joined.withColumn("dropped", late)
 
 
-def _kept_counts(judged: DataFrame) -> DataFrame:
+def _kept_counts(flagged: DataFrame) -> DataFrame:
     return (
-        judged.filter(~F.col("dropped"))
+        flagged.filter(~F.col("dropped"))
         .groupBy("window", "action_type")
         .agg(F.count(F.lit(1)).alias("event_count"), F.max("final_watermark").alias("final_watermark"))
         .select(
@@ -99,19 +99,19 @@ def _kept_counts(judged: DataFrame) -> DataFrame:
 def running_window_counts(events: DataFrame, window: str = WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Final per-window counts of an update-mode stream: every window with a
     kept record, open or closed."""
-    return _kept_counts(judged_events(events, window, delay)).drop("final_watermark")
+    return _kept_counts(late_flagged_events(events, window, delay)).drop("final_watermark")
 
 
 def late_events(events: DataFrame, window: str = WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Closed-window counts of an append-mode stream: windows ending at or
     before the final watermark, late records excluded."""
-    counts = _kept_counts(judged_events(events, window, delay))
+    counts = _kept_counts(late_flagged_events(events, window, delay))
     return counts.filter(F.col("window_end") <= F.col("final_watermark")).drop("final_watermark")
 
 
 def late_drop_report(events: DataFrame, window: str = WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Every record the watermark drops, with the threshold it failed."""
-    return judged_events(events, window, delay).filter(F.col("dropped")).select(
+    return late_flagged_events(events, window, delay).filter(F.col("dropped")).select(
         "topic",
         "partition",
         "offset",
@@ -125,9 +125,9 @@ def late_drop_report(events: DataFrame, window: str = WINDOW, delay: str = WATER
 def stream_batch_reconcile(events: DataFrame, window: str = WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Closed windows where late drops made the stream's count differ from
     a full batch recount."""
-    judged = judged_events(events, window, delay)
+    flagged = late_flagged_events(events, window, delay)
     counts = (
-        judged.groupBy("window", "action_type")
+        flagged.groupBy("window", "action_type")
         .agg(
             F.count(F.lit(1)).alias("batch_count"),
             F.count(F.when(~F.col("dropped"), 1)).alias("stream_count"),

@@ -8,6 +8,8 @@ against a broker the same list goes to the Kafka source's ``subscribe``.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +82,34 @@ def kafka_options(
     return opts
 
 
+def kafka_starting_offsets(
+    current: DataFrame,
+    partitions: DataFrame,
+    max_partitions: int = 1_000_000,
+) -> str:
+    """Kafka ``startingOffsets`` JSON that resumes a consumer group: each
+    known topic partition starts at the group's committed offset, or at the
+    earliest offset (-2) when the group has none.
+
+    ``current`` holds the group's current commits (topic, partition,
+    committed_offset); ``partitions`` the topic partitions to read. One
+    entry per partition is collected, after a size check.
+    """
+    rows = (
+        partitions.select("topic", "partition").distinct()
+        .join(current.select("topic", "partition", "committed_offset"), ["topic", "partition"], "left")
+        .limit(max_partitions + 1)
+        .collect()
+    )
+    if len(rows) > max_partitions:
+        raise ValueError(f"more than {max_partitions} topic partitions")
+    offsets: dict[str, dict[str, int]] = {}
+    for r in rows:
+        start = -2 if r.committed_offset is None else int(r.committed_offset)
+        offsets.setdefault(r.topic, {})[str(r.partition)] = start
+    return json.dumps(offsets, sort_keys=True)
+
+
 def stream_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """Topic records from a Kafka broker (needs the Kafka connector)."""
     return (

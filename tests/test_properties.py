@@ -50,3 +50,13 @@ def test_connector_option_maps():
     assert opts["subscribe"].split(",")[0] == "page_loaded" and len(opts["subscribe"].split(",")) == 9
     assert opts["startingOffsets"] == "earliest" and opts["maxOffsetsPerTrigger"] == "1000"
     assert kafka_write_options("broker:9092")["kafka.acks"] == "all"
+
+
+def test_kafka_starting_offsets_resume_a_group(spark):
+    import json
+
+    from shoptrail.sources.topics import kafka_starting_offsets
+
+    current = spark.createDataFrame([("a", 0, 5), ("b", 1, 0)], "topic string, partition int, committed_offset bigint")
+    parts = spark.createDataFrame([("a", 0), ("a", 1), ("b", 1), ("a", 0)], "topic string, partition int")
+    assert json.loads(kafka_starting_offsets(current, parts)) == {"a": {"0": 5, "1": -2}, "b": {"1": 0}}
