@@ -26,6 +26,12 @@ def decode_payload(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
+def _json_text(value: Column | str) -> Column:
+    # Spark's JSON reader decodes the bytes itself, replacing invalid UTF-8
+    # with U+FFFD, so the parse path skips the separate repair pass.
+    return _col(value).cast("string")
+
+
 def parse_payload(value: Column | str, fields: list[str] | None = None) -> Column:
     """The five typed event fields (or the named subset) as a struct.
 
@@ -42,7 +48,7 @@ def parse_payload(value: Column | str, fields: list[str] | None = None) -> Colum
     fields name them here.
     """
     schema = EVENT_SCHEMA if fields is None else T.StructType([EVENT_SCHEMA[f] for f in fields])
-    return F.from_json(decode_payload(value), schema, _JSON_OPTIONS)
+    return F.from_json(_json_text(value), schema, _JSON_OPTIONS)
 
 
 def parse_payload_text(value: Column | str, fields: list[str] | None = None) -> Column:
@@ -52,7 +58,7 @@ def parse_payload_text(value: Column | str, fields: list[str] | None = None) ->
         if fields is None
         else T.StructType([T.StructField(f, T.StringType()) for f in fields])
     )
-    return F.from_json(decode_payload(value), schema, _JSON_OPTIONS)
+    return F.from_json(_json_text(value), schema, _JSON_OPTIONS)
 
 
 def payload_keys(value: Column | str) -> Column:
