@@ -231,3 +231,47 @@ p AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "parti
                 ORDER BY commit_time, committed_offset) AS previous_offset FROM d)
 SELECT * FROM p WHERE committed_offset < previous_offset
 """
+
+
+def consumer_lag_history(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Each commit's lag when it was made: the log end offset at commit time
+    (one past the greatest offset published at or before it, 0 if none)
+    minus the committed offset.
+
+    An exact as-of join without pairing every commit with every record:
+    records are reduced to their greatest offset per topic partition and
+    second; a running maximum over those per-second rows (ordered with each
+    commit just before the records of its own second) gives the log end up
+    to the commit's second, and a join on the commit's own second adds the
+    records published within it up to the commit time.
+    """
+    second = F.date_trunc("second", "timestamp")
+    per_second = records.groupBy(*_TP, second.alias("t")).agg(F.max("offset").alias("max_offset"))
+    distinct_commits = commits.select(*_GTP, "commit_time", "committed_offset").distinct()
+    points = per_second.select(*_TP, "t", F.lit(1).alias("kind"), "max_offset").unionByName(
+        distinct_commits.select(*_TP, F.date_trunc("second", "commit_time").alias("t"), F.lit(0).alias("kind"),
+                                F.lit(None).cast("bigint").alias("max_offset")).distinct()
+    )
+    upto = Window.partitionBy(*_TP).orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    before = points.withColumn("before_max", F.max("max_offset").over(upto)).filter(F.col("kind") == 0).select(
+        *_TP, "t", "before_max"
+    )
+    same_second = (
+        distinct_commits.withColumn("t", F.date_trunc("second", "commit_time"))
+        .join(records.select(*_TP, "offset", "timestamp").withColumn("t", second), [*_TP, "t"])
+        .filter(F.col("timestamp") <= F.col("commit_time"))
+        .groupBy(*_GTP, "commit_time", "committed_offset")
+        .agg(F.max("offset").alias("within_max"))
+    )
+    return (
+        distinct_commits.withColumn("t", F.date_trunc("second", "commit_time"))
+        .join(before, [*_TP, "t"], "left")
+        .join(same_second, [*_GTP, "commit_time", "committed_offset"], "left")
+        .select(
+            *_GTP,
+            "commit_time",
+            "committed_offset",
+            (F.coalesce(F.greatest("before_max", "within_max"), F.lit(-1)) + 1).alias("log_end_offset"),
+        )
+        .withColumn("lag", F.col("log_end_offset") - F.col("committed_offset"))
+    )

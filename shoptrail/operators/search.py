@@ -60,3 +60,43 @@ def top_search_terms(terms: DataFrame, k: int = TOP_TERMS, buckets: int = TERM_B
         .filter(F.col("rank") <= k)
         .select("day", F.col("rank").cast("int").alias("rank"), "term", "search_count")
     )
+
+
+def search_burst_terms(
+    events: DataFrame,
+    history_minutes: int = 60,
+    min_searches: int = 20,
+    factor: float = 10.0,
+) -> DataFrame:
+    """Search texts whose count in an event-time minute jumps far above
+    their own mean over the preceding ``history_minutes`` minutes (empty
+    minutes count as zero), to tell bot bursts from real demand.
+
+    Searches are counted per minute and exact text in the JVM first; the
+    normaliser then runs once per distinct (minute, text). The baseline is a
+    range window per term over its per-minute counts, so a hot term's group
+    is bounded by the minutes of the time span, not by its searches.
+    """
+    per_text = (
+        events.filter(
+            (F.col("action_type") == "search")
+            & F.col("shopping_timestamp").isNotNull()
+            & F.col("value").isNotNull()
+        )
+        .groupBy(F.date_trunc("minute", "shopping_timestamp").alias("window_start"), "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_term = (
+        per_text.select("window_start", search_term("value").alias("term"), "n")
+        .groupBy("window_start", "term")
+        .agg(F.sum("n").cast("bigint").alias("search_count"))
+    )
+    minute_no = (F.unix_seconds("window_start") / 60).cast("bigint")
+    history = Window.partitionBy("term").orderBy(minute_no).rangeBetween(-history_minutes, -1)
+    return (
+        per_term.withColumn(
+            "baseline", F.coalesce(F.sum("search_count").over(history), F.lit(0)) / F.lit(float(history_minutes))
+        )
+        .filter((F.col("search_count") >= min_searches) & (F.col("search_count") > F.lit(factor) * F.col("baseline")))
+        .select("window_start", "term", "search_count", "baseline")
+    )

@@ -103,6 +103,10 @@ def top_search_terms(spark: SparkSession, base: str) -> DataFrame:
     return search.top_search_terms(search.search_terms(common.events(spark, base, SEARCH)))
 
 
+def search_burst_terms(spark: SparkSession, base: str) -> DataFrame:
+    return search.search_burst_terms(common.events(spark, base, SEARCH))
+
+
 # --- payload quality -----------------------------------------------------
 
 def payload_statuses(spark: SparkSession, base: str) -> DataFrame:
@@ -165,6 +169,10 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     return offsets.consumer_lag(current, common.records(spark, base))
 
 
+def consumer_lag_history(spark: SparkSession, base: str) -> DataFrame:
+    return offsets.consumer_lag_history(_commits(spark, base), common.distinct_all(spark, base))
+
+
 def commit_regressions(spark: SparkSession, base: str) -> DataFrame:
     return offsets.commit_regressions(_commits(spark, base))
 

@@ -213,3 +213,23 @@ def test_partition_rate_shares_sum_to_one(spark):
     rows = [("a", p, i, sec(s), b"x") for i, (p, s) in enumerate([(0, 1), (0, 2), (1, 3), (0, 70)])]
     got = sorted(map(tuple, traffic.partition_rate_per_minute(spark.createDataFrame(rows, REC)).collect()))
     assert got == [("a", 0, T0, 2, 2 / 3), ("a", 0, sec(60), 1, 1.0), ("a", 1, T0, 1, 1 / 3)]
+
+
+def test_consumer_lag_history_as_of_each_commit(spark):
+    recs = spark.createDataFrame(
+        [("t", 0, 0, sec(1.2), b"x"), ("t", 0, 1, sec(1.7), b"x"), ("t", 0, 2, sec(3.1), b"x"), ("u", 0, 0, sec(9), b"x")], REC
+    )
+    commits = spark.createDataFrame(
+        [("g", "t", 0, 0, sec(0.5), None), ("g", "t", 0, 1, sec(1.5), None), ("g", "t", 0, 1, sec(1.5), "m"),
+         ("g", "t", 0, 2, sec(3.1), None), ("g", "v", 0, 0, sec(2), None)], COMMITS
+    )
+    got = sorted((r.topic, r.commit_time, r.log_end_offset, r.lag) for r in offsets.consumer_lag_history(commits, recs).collect())
+    assert got == [("t", sec(0.5), 0, 0), ("t", sec(1.5), 1, 0), ("t", sec(3.1), 3, 1), ("v", sec(2), 0, 0)]
+
+
+def test_search_burst_terms_against_own_history(spark):
+    rows = [("t", 0, i, T0, T0 + dt.timedelta(minutes=m), "search", None, "Lamp", None) for i, m in enumerate(range(0, 60))]
+    rows += [("t", 0, 100 + i, T0, T0 + dt.timedelta(minutes=60, seconds=i), "search", None, " lamp", None) for i in range(30)]
+    rows += [("t", 0, 200 + i, T0, T0 + dt.timedelta(minutes=61), "search", None, "desk", None) for i in range(25)]
+    got = sorted(map(tuple, search.search_burst_terms(spark.createDataFrame(rows, EVENTS)).collect()))
+    assert got == [(T0 + dt.timedelta(minutes=60), "lamp", 30, 1.0), (T0 + dt.timedelta(minutes=61), "desk", 25, 0.0)]
