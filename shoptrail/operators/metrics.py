@@ -251,3 +251,28 @@ SELECT instance, topic, count(*) AS sample_count, min(sample_time) AS first_seen
        (SELECT min(c.topic) FROM topic_catalog c WHERE lower(c.topic) = lower(trim(b.topic))) AS cleaned_match
 FROM b GROUP BY instance, topic
 """
+
+
+def counter_record_reconcile(clean: DataFrame, records: DataFrame, metric: str = METRIC_NAME) -> DataFrame:
+    """Per topic and hour, the scraped counter increase (summed over
+    exporters) beside the records published in that hour, to find exporters
+    that miss or double count. Hours present on either side are listed; the
+    other side is 0 there."""
+    scraped = (
+        counter_increase(clean, metric)
+        .groupBy("topic", "hour_start")
+        .agg(F.sum("increase").alias("counter_increase"))
+    )
+    published = records.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("record_count")
+    )
+    return (
+        scraped.join(published, ["topic", "hour_start"], "full_outer")
+        .select(
+            "topic",
+            "hour_start",
+            F.coalesce("counter_increase", F.lit(0.0)).alias("counter_increase"),
+            F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count"),
+        )
+        .withColumn("difference", F.col("counter_increase") - F.col("record_count"))
+    )

@@ -220,6 +220,11 @@ def metric_up_ratio(spark: SparkSession, base: str) -> DataFrame:
     return metrics.up_ratio(_samples(spark, base))
 
 
+def counter_record_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    clean = metrics.clean_samples(_samples(spark, base))
+    return metrics.counter_record_reconcile(clean, common.distinct_shopping(spark, base))
+
+
 def metric_label_check(spark: SparkSession, base: str) -> DataFrame:
     known = catalog_topics(read_table(spark, base, "topic_catalog"), kind=None)
     return metrics.label_check(_samples(spark, base), known)

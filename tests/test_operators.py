@@ -233,3 +233,15 @@ def test_search_burst_terms_against_own_history(spark):
     rows += [("t", 0, 200 + i, T0, T0 + dt.timedelta(minutes=61), "search", None, "desk", None) for i in range(25)]
     got = sorted(map(tuple, search.search_burst_terms(spark.createDataFrame(rows, EVENTS)).collect()))
     assert got == [(T0 + dt.timedelta(minutes=60), "lamp", 30, 1.0), (T0 + dt.timedelta(minutes=61), "desk", 25, 0.0)]
+
+
+def test_counter_record_reconcile(spark):
+    samples = spark.createDataFrame([
+        ("shopping_events_total", "j", "i1", "a", sec(0), 0.0),
+        ("shopping_events_total", "j", "i1", "a", sec(30), 2.0),
+        ("shopping_events_total", "j", "i2", "a", sec(10), 5.0),
+        ("shopping_events_total", "j", "i2", "a", sec(40), 6.0),
+    ], SAMPLES)
+    recs = spark.createDataFrame([("a", 0, 0, sec(5), b"x"), ("a", 0, 1, sec(6), b"x"), ("b", 0, 0, sec(7), b"x")], REC)
+    got = sorted(map(tuple, metrics.counter_record_reconcile(metrics.clean_samples(samples), recs).collect()))
+    assert got == [("a", T0, 3.0, 2, 1.0), ("b", T0, 0.0, 1, -1.0)]
