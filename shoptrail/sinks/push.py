@@ -5,9 +5,7 @@ ignore a re-delivered batch."""
 
 from __future__ import annotations
 
-import glob
 import json
-import os
 import sys
 from collections.abc import Callable, Iterable
 
@@ -75,21 +73,33 @@ def push_json(
 class FolderReceiver:
     """A push receiver that stores what it is sent as JSON lines, one file
     per (batch id, chunk); a re-delivered chunk replaces its file. It stands
-    in for an HTTP endpoint when the folder is on storage every executor
-    mounts."""
+    in for an HTTP endpoint. The folder may be a local path or any URI that
+    Arrow's file systems resolve (for example on shared object storage), so
+    every executor writes to the same place."""
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder = folder.rstrip("/")
+
+    def _fs(self):
+        from pyarrow import fs
+
+        if "://" in self.folder:
+            return fs.FileSystem.from_uri(self.folder)
+        return fs.LocalFileSystem(), self.folder
 
     def __call__(self, batch_id: int, chunk: int, rows: list[str]) -> None:
-        d = os.path.join(self.folder, f"batch_id={batch_id}")
-        os.makedirs(d, exist_ok=True)
-        tmp = os.path.join(d, f".chunk-{chunk}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for row in rows:
-                json.loads(row)
-                fh.write(row + "\n")
-        os.replace(tmp, os.path.join(d, f"chunk-{chunk}.json"))
+        filesystem, root = self._fs()
+        folder = f"{root}/batch_id={batch_id}"
+        filesystem.create_dir(folder, recursive=True)
+        body = "".join(json.dumps(json.loads(r), ensure_ascii=False) + "\n" for r in rows).encode("utf-8")
+        tmp = f"{folder}/.chunk-{chunk}.tmp"
+        with filesystem.open_output_stream(tmp) as out:
+            out.write(body)
+        filesystem.move(tmp, f"{folder}/chunk-{chunk}.json")
 
     def has_data(self) -> bool:
-        return bool(glob.glob(os.path.join(self.folder, "batch_id=*", "chunk-*.json")))
+        from pyarrow import fs
+
+        filesystem, root = self._fs()
+        info = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
+        return any(i.type == fs.FileType.File and i.base_name.startswith("chunk-") for i in info)
