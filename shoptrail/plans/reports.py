@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from shoptrail.config import use_utc
 from shoptrail.operators import arrival, metrics, offsets, quality, search, traffic
-from shoptrail.operators.events import events_table, format_records as render_records, stamp_events
+from shoptrail.functions.payload import decode_payload, encode_event_bytes, parse_payload
+from shoptrail.operators.events import (
+    encode_events,
+    events_table,
+    extract_fields,
+    format_records as render_records,
+    stamp_events,
+)
+from shoptrail.operators.windows import event_window
 from shoptrail.operators.windows import window_counts
 from shoptrail.plans import common
 from shoptrail.sources.tables import read_table
@@ -40,6 +48,49 @@ def formatted_records(spark: SparkSession, base: str) -> DataFrame:
     return render_records(common.distinct_shopping(spark, base))
 
 
+def decoded_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Each shopping record's payload bytes as UTF-8 text (U+FFFD for
+    invalid bytes); every other record column is dropped but the key."""
+    records = common.distinct_shopping(spark, base)
+    return records.select("topic", "partition", "offset", decode_payload("value").alias("text"))
+
+
+def encoded_events(spark: SparkSession, base: str) -> DataFrame:
+    """Canonical JSON payload of each parsed shopping event (all five keys,
+    nulls kept, microsecond UTC time)."""
+    return encode_events(common.events(spark, base), keep=["topic", "partition", "offset"])
+
+
+def flattened_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """The five event fields after encoding each event and parsing it back;
+    equal to the parsed events table."""
+    events = common.events(spark, base)
+    return events.select(
+        "topic", "partition", "offset",
+        parse_payload(encode_event_bytes()).alias("event"),
+    ).select("topic", "partition", "offset", "event.*")
+
+
+# Fields looked up by name in every payload; 'client' is an optional key
+# some producers add.
+LOOKUP_FIELDS = ["shopping_timestamp", "action_type", "target", "value", "url", "client"]
+
+
+def looked_up_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Named fields looked up in any JSON payload, as text, beside the topic."""
+    records = common.distinct_shopping(spark, base).select("topic", "partition", "offset", "value")
+    return extract_fields(records, LOOKUP_FIELDS)
+
+
+def event_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Each timed event's one-minute window bounds."""
+    events = common.events(spark, base, TIME)
+    return events.select("topic", "partition", "offset", "shopping_timestamp", event_window().alias("w")).select(
+        "topic", "partition", "offset", "shopping_timestamp",
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+    )
+
+
 # --- window counts -------------------------------------------------------
 
 def action_window_counts(spark: SparkSession, base: str) -> DataFrame:
