@@ -26,7 +26,9 @@ def arrival_batches(events: DataFrame, batch: str = "hour", delay: str = WATERMA
     it, watermark after it, and the late-drop threshold its records face.
 
     The running maximum is a window over per-batch aggregates (one row per
-    hour of the span), not over records.
+    hour of the span), not over records. Maxima ignore repeated rows, so
+    when only the thresholds are needed the input may be the parsed records
+    before de-duplication (``record_count`` then counts rows, not records).
     """
     per_batch = events.groupBy(F.date_trunc(batch, "timestamp").alias("batch_start")).agg(
         F.count(F.lit(1)).alias("record_count"),
@@ -71,7 +73,8 @@ def late_flagged_events(
     batches: DataFrame | None = None,
 ) -> DataFrame:
     """Events with a time, each with its batch, window and whether the
-    watermark drops it as late."""
+    watermark drops it as late. ``batches`` defaults to the arrival batches
+    of ``events`` themselves."""
     batches = batches if batches is not None else arrival_batches(events, delay=delay)
     timed = events.filter(F.col("shopping_timestamp").isNotNull()).withColumn(
         "window", event_window(window)
@@ -96,22 +99,37 @@ def _kept_counts(flagged: DataFrame) -> DataFrame:
     )
 
 
-def running_window_counts(events: DataFrame, window: str = WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
+def running_window_counts(
+    events: DataFrame,
+    window: str = WINDOW,
+    delay: str = WATERMARK_DELAY,
+    batches: DataFrame | None = None,
+) -> DataFrame:
     """Final per-window counts of an update-mode stream: every window with a
     kept record, open or closed."""
-    return _kept_counts(late_flagged_events(events, window, delay)).drop("final_watermark")
+    return _kept_counts(late_flagged_events(events, window, delay, batches)).drop("final_watermark")
 
 
-def late_events(events: DataFrame, window: str = WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
+def late_events(
+    events: DataFrame,
+    window: str = WINDOW,
+    delay: str = WATERMARK_DELAY,
+    batches: DataFrame | None = None,
+) -> DataFrame:
     """Closed-window counts of an append-mode stream: windows ending at or
     before the final watermark, late records excluded."""
-    counts = _kept_counts(late_flagged_events(events, window, delay))
+    counts = _kept_counts(late_flagged_events(events, window, delay, batches))
     return counts.filter(F.col("window_end") <= F.col("final_watermark")).drop("final_watermark")
 
 
-def late_drop_report(events: DataFrame, window: str = WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
+def late_drop_report(
+    events: DataFrame,
+    window: str = WINDOW,
+    delay: str = WATERMARK_DELAY,
+    batches: DataFrame | None = None,
+) -> DataFrame:
     """Every record the watermark drops, with the threshold it failed."""
-    return late_flagged_events(events, window, delay).filter(F.col("dropped")).select(
+    return late_flagged_events(events, window, delay, batches).filter(F.col("dropped")).select(
         "topic",
         "partition",
         "offset",
@@ -122,10 +140,15 @@ def late_drop_report(events: DataFrame, window: str = WINDOW, delay: str = WATER
     )
 
 
-def stream_batch_reconcile(events: DataFrame, window: str = WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
+def stream_batch_reconcile(
+    events: DataFrame,
+    window: str = WINDOW,
+    delay: str = WATERMARK_DELAY,
+    batches: DataFrame | None = None,
+) -> DataFrame:
     """Closed windows where late drops made the stream's count differ from
     a full batch recount."""
-    flagged = late_flagged_events(events, window, delay)
+    flagged = late_flagged_events(events, window, delay, batches)
     counts = (
         flagged.groupBy("window", "action_type")
         .agg(

@@ -15,6 +15,7 @@ from shoptrail.operators.events import (
     format_records as render_records,
     stamp_events,
 )
+from shoptrail.operators.events import shopping_events
 from shoptrail.operators.windows import event_window
 from shoptrail.operators.windows import window_counts
 from shoptrail.plans import common
@@ -287,17 +288,24 @@ def watermark_progress(spark: SparkSession, base: str) -> DataFrame:
     return arrival.watermark_progress(common.events(spark, base, TIME))
 
 
+def _thresholds(spark: SparkSession, base: str) -> DataFrame:
+    """Arrival batches from the parsed event times alone, before
+    de-duplication: maxima ignore repeats, so no shuffle is needed for them."""
+    raw = shopping_events(common.records(spark, base), common.shopping_topics(spark, base), dedupe=False, fields=TIME)
+    return arrival.arrival_batches(raw)
+
+
 def late_events(spark: SparkSession, base: str) -> DataFrame:
-    return arrival.late_events(common.events(spark, base, TIME_ACTION))
+    return arrival.late_events(common.events(spark, base, TIME_ACTION), batches=_thresholds(spark, base))
 
 
 def late_drop_report(spark: SparkSession, base: str) -> DataFrame:
-    return arrival.late_drop_report(common.events(spark, base, TIME_ACTION))
+    return arrival.late_drop_report(common.events(spark, base, TIME_ACTION), batches=_thresholds(spark, base))
 
 
 def running_window_counts(spark: SparkSession, base: str) -> DataFrame:
-    return arrival.running_window_counts(common.events(spark, base, TIME_ACTION))
+    return arrival.running_window_counts(common.events(spark, base, TIME_ACTION), batches=_thresholds(spark, base))
 
 
 def stream_batch_reconcile(spark: SparkSession, base: str) -> DataFrame:
-    return arrival.stream_batch_reconcile(common.events(spark, base, TIME_ACTION))
+    return arrival.stream_batch_reconcile(common.events(spark, base, TIME_ACTION), batches=_thresholds(spark, base))
