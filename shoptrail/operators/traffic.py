@@ -49,13 +49,18 @@ def action_topic_rollup(events: DataFrame) -> DataFrame:
     )
 
 
-def ingest_rate_per_minute(records: DataFrame) -> DataFrame:
-    """Records and payload bytes per topic and publish minute."""
+def ingest_rate_per_minute(records: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Records and payload bytes per topic and publish minute. Sizes are
+    taken before the de-duplication shuffle, so payload bytes never cross
+    it."""
+    sized = records.select("topic", "partition", "offset", "timestamp", F.length("value").alias("size"))
+    if dedupe:
+        sized = sized.dropDuplicates(["topic", "partition", "offset"])
     return (
-        records.groupBy("topic", F.date_trunc("minute", "timestamp").alias("minute_start"))
+        sized.groupBy("topic", F.date_trunc("minute", "timestamp").alias("minute_start"))
         .agg(
             F.count(F.lit(1)).alias("record_count"),
-            F.sum(F.coalesce(F.length("value"), F.lit(0))).cast("bigint").alias("payload_bytes"),
+            F.sum(F.coalesce(F.col("size"), F.lit(0))).cast("bigint").alias("payload_bytes"),
         )
     )
 

@@ -24,6 +24,11 @@ def distinct_all(spark: SparkSession, base: str) -> DataFrame:
     return distinct_records(records(spark, base))
 
 
+def shopping_records(spark: SparkSession, base: str) -> DataFrame:
+    """Records of the catalog's shopping topics, repeats included."""
+    return on_topics(records(spark, base), shopping_topics(spark, base))
+
+
 def distinct_shopping(spark: SparkSession, base: str) -> DataFrame:
     """Distinct records of the catalog's shopping topics, unparsed."""
     return distinct_records(on_topics(records(spark, base), shopping_topics(spark, base)))

@@ -130,7 +130,7 @@ def action_burst_minutes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_rate_per_minute(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.ingest_rate_per_minute(common.distinct_all(spark, base))
+    return traffic.ingest_rate_per_minute(common.records(spark, base))
 
 
 def topic_partition_skew(spark: SparkSession, base: str) -> DataFrame:
@@ -162,7 +162,7 @@ def search_burst_terms(spark: SparkSession, base: str) -> DataFrame:
 # --- payload quality -----------------------------------------------------
 
 def payload_statuses(spark: SparkSession, base: str) -> DataFrame:
-    return quality.payload_quarantine(common.distinct_shopping(spark, base))
+    return quality.payload_checks(common.shopping_records(spark, base))
 
 
 def payload_error_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -170,19 +170,19 @@ def payload_error_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def payload_key_drift(spark: SparkSession, base: str) -> DataFrame:
-    return quality.payload_key_drift(common.distinct_shopping(spark, base))
+    return quality.payload_key_drift(common.shopping_records(spark, base))
 
 
 def event_time_formats(spark: SparkSession, base: str) -> DataFrame:
-    return quality.event_time_formats(common.distinct_shopping(spark, base))
+    return quality.event_time_formats(common.shopping_records(spark, base))
 
 
 def payload_field_types(spark: SparkSession, base: str) -> DataFrame:
-    return quality.payload_field_types(common.distinct_shopping(spark, base))
+    return quality.payload_field_types(common.shopping_records(spark, base))
 
 
 def payload_size_profile(spark: SparkSession, base: str) -> DataFrame:
-    return quality.payload_size_profile(common.distinct_all(spark, base))
+    return quality.payload_size_profile(common.records(spark, base))
 
 
 def unknown_actions(spark: SparkSession, base: str) -> DataFrame:
