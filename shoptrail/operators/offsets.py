@@ -44,25 +44,29 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
-def retry_duplicates(records: DataFrame, within_seconds: int = 10) -> DataFrame:
+def retry_duplicates(records: DataFrame, within_seconds: int = 10, dedupe: bool = True) -> DataFrame:
     """Records re-sent by a producer retry: byte-identical to a lower offset
     on the same topic partition published at most ``within_seconds`` before.
 
-    Offsets are in publish order, so the original is the nearest lower
-    offset with the same bytes. Copies are grouped per time bucket of
-    ``within_seconds`` (each record also joins the next bucket), which
-    bounds a group of identical payloads by what one partition publishes in
-    two buckets, instead of by every copy ever sent.
+    Payloads are compared by SHA-256 digest, taken in the scan stage, so the
+    shuffles carry 32 bytes per record instead of the payload. Offsets are
+    in publish order, so the original is the nearest lower offset with the
+    same bytes. Copies are grouped per time bucket of ``within_seconds``
+    (each record also joins the next bucket), which bounds a group of
+    identical payloads by what one partition publishes in two buckets,
+    instead of by every copy ever sent.
     """
     step = within_seconds * 1_000_000
     base = records.filter(F.col("value").isNotNull() & (F.length("value") > 0)).select(
-        *_TP, "offset", "timestamp", "value",
-        F.floor(F.unix_micros("timestamp") / F.lit(step)).alias("bucket"),
+        *_TP, "offset", "timestamp", F.unhex(F.sha2("value", 256)).alias("digest"),
     )
+    if dedupe:
+        base = base.dropDuplicates([*_TP, "offset"])
+    base = base.withColumn("bucket", F.floor(F.unix_micros("timestamp") / F.lit(step)))
     both = base.select(
         "*", F.explode(F.array(F.lit(0), F.lit(1))).alias("shift")
     ).withColumn("bucket", F.col("bucket") + F.col("shift"))
-    w = Window.partitionBy(*_TP, "value", "bucket").orderBy("offset", "shift")
+    w = Window.partitionBy(*_TP, "digest", "bucket").orderBy("offset", "shift")
     delay = F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(w))
     return (
         both.select(

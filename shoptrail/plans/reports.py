@@ -200,7 +200,7 @@ def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def retry_duplicates(spark: SparkSession, base: str) -> DataFrame:
-    return offsets.retry_duplicates(common.distinct_all(spark, base))
+    return offsets.retry_duplicates(common.records(spark, base))
 
 
 def echo_messages(spark: SparkSession, base: str) -> DataFrame:
