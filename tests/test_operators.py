@@ -3,7 +3,6 @@ nulls, repeats). The rows are made up for the test."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from shoptrail.operators import metrics, offsets, quality, search, traffic
 from shoptrail.operators.events import distinct_records
