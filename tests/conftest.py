@@ -31,3 +31,12 @@ def data_dir():
 @pytest.fixture(scope="session")
 def small(data_dir):
     return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd(data_dir):
+    """The small copy of the tables with nulls, repeated rows and keys."""
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path

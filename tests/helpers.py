@@ -1,9 +1,19 @@
 """Comparison helpers for tests."""
 
 import math
+import os
 
 import duckdb
 import pandas as pd
+import pytest
+
+
+def scale_dir(data_dir: str, scale: str) -> str:
+    """A scale folder of the test tables, or skip when it is absent."""
+    path = os.path.join(data_dir, scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {scale} tables")
+    return path
 
 
 def _cell(x):

@@ -27,8 +27,8 @@ def test_encode_parse_round_trip(spark, batch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_window_counts_sum_to_timed_records(spark, data_dir):
-    base = os.path.join(data_dir, "odd")
+def test_window_counts_sum_to_timed_records(spark, odd):
+    base = odd
     total = reports.action_window_counts(spark, base).agg(F.sum("event_count")).first()[0]
     timed = common.events(spark, base).filter(F.col("shopping_timestamp").isNotNull()).count()
     assert total == timed

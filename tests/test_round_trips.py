@@ -13,14 +13,14 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_flatten_round_trip_equals_parsed_events(spark, data_dir):
-    base = os.path.join(data_dir, "odd")
+def test_flatten_round_trip_equals_parsed_events(spark, odd):
+    base = odd
     timed = reports.parsed_events(spark, base)
     assert _rows(reports.flattened_round_trip(spark, base)) == _rows(timed)
 
 
-def test_encoded_payloads_are_canonical(spark, data_dir):
-    base = os.path.join(data_dir, "odd")
+def test_encoded_payloads_are_canonical(spark, odd):
+    base = odd
     for r in reports.encoded_events(spark, base).limit(200).collect():
         doc = json.loads(r.payload)
         assert list(doc) == ["shopping_timestamp", "action_type", "target", "value", "url"]
@@ -28,8 +28,8 @@ def test_encoded_payloads_are_canonical(spark, data_dir):
         assert t is None or (len(t) == 27 and t.endswith("Z"))
 
 
-def test_decoded_payloads_match_python_decoding(spark, data_dir):
-    base = os.path.join(data_dir, "odd")
+def test_decoded_payloads_match_python_decoding(spark, odd):
+    base = odd
     table = pq.read_table(f"{base}/topic_records.parquet").to_pylist()
     want = {(r["topic"], r["partition"], r["offset"]): (None if r["value"] is None else r["value"].decode("utf-8", "replace"))
             for r in table}
@@ -37,8 +37,8 @@ def test_decoded_payloads_match_python_decoding(spark, data_dir):
         assert r.text == want[(r.topic, r.partition, r.offset)]
 
 
-def test_event_windows_are_whole_minutes(spark, data_dir):
-    base = os.path.join(data_dir, "odd")
+def test_event_windows_are_whole_minutes(spark, odd):
+    base = odd
     df = reports.event_windows(spark, base)
     bad = df.filter(
         (F.col("window_start") != F.date_trunc("minute", "shopping_timestamp"))
@@ -47,8 +47,8 @@ def test_event_windows_are_whole_minutes(spark, data_dir):
     assert bad.count() == 0 and df.count() == reports.parsed_events(spark, base).filter("shopping_timestamp IS NOT NULL").count()
 
 
-def test_lookup_of_optional_key(spark, data_dir):
-    base = os.path.join(data_dir, "odd")
+def test_lookup_of_optional_key(spark, odd):
+    base = odd
     got = reports.looked_up_fields(spark, base)
     table = pq.read_table(f"{base}/topic_records.parquet").to_pylist()
     with_client = set()
