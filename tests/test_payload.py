@@ -139,3 +139,16 @@ def test_quarantine_routes_records_by_reason(spark, small, tmp_path):
     assert bad.count() + good.count() == statuses.count()
     assert bad.filter("status = 'ok'").count() == 0 and "status" not in good.columns
     assert bad.count() == statuses.filter("status != 'ok'").count() > 0
+
+
+def test_stamping_without_a_time_column_uses_one_stamp_per_batch(spark):
+    from shoptrail.operators.events import stamp_events
+
+    actions = spark.createDataFrame(
+        [("click", "t", "v", "u"), ("search", None, None, None)], "action_type string, target string, value string, url string"
+    )
+    stamped = stamp_events(actions).collect()
+    assert stamped[0].shopping_timestamp == stamped[1].shopping_timestamp is not None
+    assert [r.action_type for r in stamped] == ["click", "search"]
+    timed = stamp_events(actions.withColumn("at", F.lit(T0)), "at").collect()
+    assert {r.shopping_timestamp for r in timed} == {T0} and "at" not in timed[0].asDict()
