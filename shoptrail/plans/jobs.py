@@ -163,7 +163,7 @@ def action_window_job(
         record_stream(spark, base),
         docs,
         os.path.join(root, "checkpoint"),
-        topics=common.shopping_topics(spark, base),
+        topics=common.shopping_topics(spark, base), state_partitions=spark.sparkContext.defaultParallelism,
         window=window,
         slide=slide,
         delay=delay,
@@ -187,7 +187,7 @@ def topic_metrics_job(spark: SparkSession, base: str) -> DataFrame:
     run_to_end(
         start_topic_metrics(
             record_stream(spark, base), folder, os.path.join(root, "checkpoint"),
-            topics=common.shopping_topics(spark, base),
+            topics=common.shopping_topics(spark, base), state_partitions=spark.sparkContext.defaultParallelism,
         )
     )
     return spark.read.text(folder).withColumnRenamed("value", "line")
@@ -204,7 +204,7 @@ def window_fanout_job(spark: SparkSession, base: str) -> DataFrame:
     run_to_end(
         start_window_fanout(
             record_stream(spark, base), fan, os.path.join(root, "checkpoint"),
-            topics=common.shopping_topics(spark, base),
+            topics=common.shopping_topics(spark, base), state_partitions=spark.sparkContext.defaultParallelism,
         )
     )
     cols = ["sink", *WINDOW_COUNT_COLUMNS, "batch_id"]
@@ -246,7 +246,7 @@ def clock_sampled_topic_totals(spark: SparkSession, base: str, files_per_batch:
     run_to_end(
         start_clock_sampled_totals(
             source, folder, os.path.join(root, "checkpoint"),
-            topics=common.shopping_topics(spark, base), trigger={"availableNow": True},
+            topics=common.shopping_topics(spark, base), state_partitions=spark.sparkContext.defaultParallelism, trigger={"availableNow": True},
         )
     )
     return spark.read.parquet(folder).select("topic", "sample_time", "total", "batch_id")
@@ -260,7 +260,7 @@ def subscribe_topics_job(spark: SparkSession, base: str, first_start: str = EXPO
     run_to_end(
         start_subscription(
             spark, record_stream(spark, base), out, os.path.join(root, "checkpoint"),
-            topics=common.shopping_topics(spark, base), first_start=first_start,
+            topics=common.shopping_topics(spark, base), state_partitions=spark.sparkContext.defaultParallelism, first_start=first_start,
         )
     )
     return spark.read.parquet(out).select("topic", "partition", "offset", "timestamp", "value")
