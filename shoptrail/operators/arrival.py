@@ -165,3 +165,54 @@ def stream_batch_reconcile(
         "stream_count",
         (F.col("batch_count") - F.col("stream_count")).alias("missing"),
     )
+
+
+def window_close_latency(
+    events: DataFrame,
+    window: str = WINDOW,
+    delay: str = WATERMARK_DELAY,
+    batches: DataFrame | None = None,
+) -> DataFrame:
+    """For every window with a kept record, the arrival batch after which
+    the watermark first reached its end (the batch that lets it close), and
+    how much publish time passed between the window's end and the end of
+    that batch. Windows the watermark never reaches are left out.
+
+    Batch b closes the window ends in (watermark after the previous batch,
+    watermark after b]. That range join is an equi-join on the hour of the
+    window end: each batch is spread over the hours its range covers (a
+    bounded table, one row per batch and hour), so no window meets more
+    than the batches of its own hour.
+    """
+    batches = batches if batches is not None else arrival_batches(events, delay=delay)
+    order = Window.orderBy("batch_start")
+    ranges = batches.select(
+        "batch_start",
+        F.lag("watermark_after").over(order).alias("low"),
+        F.col("watermark_after").alias("high"),
+    ).filter(F.col("high").isNotNull() & (F.col("low").isNull() | (F.col("high") > F.col("low"))))
+    first_hour = F.date_trunc("hour", F.coalesce("low", "high"))
+    spread = ranges.select(
+        "batch_start", "low", "high",
+        F.explode(F.sequence(first_hour, F.date_trunc("hour", "high"), F.expr("INTERVAL 1 HOUR"))).alias("hour"),
+    )
+    # The first closing batch has no lower bound: every earlier window end
+    # is clamped to its hour, found once as a single value.
+    first_high = ranges.agg(F.min("high").alias("h")).first().h
+    if first_high is None:
+        first_high = "9999-12-31 00:00:00"
+    closed = running_window_counts(events, window, delay, batches).withColumn(
+        "hour",
+        F.greatest(F.date_trunc("hour", "window_end"), F.date_trunc("hour", F.lit(first_high).cast("timestamp"))),
+    )
+    matched = closed.join(spread, "hour").filter(
+        (F.col("window_end") <= F.col("high")) & (F.col("low").isNull() | (F.col("window_end") > F.col("low")))
+    )
+    batch_end = F.col("batch_start") + F.expr("INTERVAL 1 HOUR")
+    return matched.select(
+        "window_start",
+        "window_end",
+        "action_type",
+        F.col("batch_start").alias("closed_by_batch"),
+        (F.unix_micros(batch_end) - F.unix_micros("window_end")).cast("double").alias("close_delay_us"),
+    ).withColumn("close_delay_seconds", F.col("close_delay_us") / 1_000_000).drop("close_delay_us")

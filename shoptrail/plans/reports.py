@@ -307,5 +307,9 @@ def running_window_counts(spark: SparkSession, base: str) -> DataFrame:
     return arrival.running_window_counts(common.events(spark, base, TIME_ACTION), batches=_thresholds(spark, base))
 
 
+def window_close_latency(spark: SparkSession, base: str) -> DataFrame:
+    return arrival.window_close_latency(common.events(spark, base, TIME_ACTION), batches=_thresholds(spark, base))
+
+
 def stream_batch_reconcile(spark: SparkSession, base: str) -> DataFrame:
     return arrival.stream_batch_reconcile(common.events(spark, base, TIME_ACTION), batches=_thresholds(spark, base))

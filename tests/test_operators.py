@@ -244,3 +244,21 @@ def test_counter_record_reconcile(spark):
     recs = spark.createDataFrame([("a", 0, 0, sec(5), b"x"), ("a", 0, 1, sec(6), b"x"), ("b", 0, 0, sec(7), b"x")], REC)
     got = sorted(map(tuple, metrics.counter_record_reconcile(metrics.clean_samples(samples), recs).collect()))
     assert got == [("a", T0, 3.0, 2, 1.0), ("b", T0, 0.0, 1, -1.0)]
+
+
+def test_window_close_latency(spark):
+    from shoptrail.operators import arrival
+
+    def ev(i, hour, minute):
+        return ("t", 0, i, T0 + dt.timedelta(hours=hour, minutes=59), T0 + dt.timedelta(hours=hour, minutes=minute),
+                "click", None, None, None)
+
+    rows = [ev(0, 0, 10), ev(1, 0, 50), ev(2, 1, 30), ev(3, 2, 65)]
+    got = sorted(map(tuple, arrival.window_close_latency(spark.createDataFrame(rows, EVENTS)).collect()))
+    m = lambda x: T0 + dt.timedelta(minutes=x)
+    hour = lambda h: T0 + dt.timedelta(hours=h)
+    assert got == [
+        (m(10), m(11), "click", hour(0), 2940.0),
+        (m(50), m(51), "click", hour(1), 4140.0),
+        (m(90), m(91), "click", hour(2), 5340.0),
+    ]
