@@ -189,6 +189,10 @@ def unknown_actions(spark: SparkSession, base: str) -> DataFrame:
     return quality.unknown_actions(common.events(spark, base, ["action_type"]), read_table(spark, base, "action_catalog"))
 
 
+def topic_retention_check(spark: SparkSession, base: str) -> DataFrame:
+    return quality.topic_retention_check(common.distinct_all(spark, base), read_table(spark, base, "topic_catalog"))
+
+
 def topic_catalog_check(spark: SparkSession, base: str) -> DataFrame:
     return quality.topic_catalog_check(common.distinct_all(spark, base), read_table(spark, base, "topic_catalog"))
 

@@ -262,3 +262,14 @@ def test_window_close_latency(spark):
         (m(50), m(51), "click", hour(1), 4140.0),
         (m(90), m(91), "click", hour(2), 5340.0),
     ]
+
+
+def test_topic_retention_check(spark):
+    recs = spark.createDataFrame(
+        [("a", 0, 0, sec(0), b"x"), ("a", 0, 1, sec(3600 * 30), b"x"), ("b", 0, 0, sec(3600 * 47), b"x"), ("b", 0, 1, sec(3600 * 48), b"x")],
+        REC,
+    )
+    catalog = spark.createDataFrame([("a", 24), ("b", 1), ("c", 5)], "topic string, retention_hours int")
+    got = sorted((r.topic, r.retention_hours, r.record_count, r.expired_count, r.export_time)
+                 for r in quality.topic_retention_check(recs, catalog).collect())
+    assert got == [("a", 24, 2, 1, sec(3600 * 48)), ("b", 1, 2, 0, sec(3600 * 48))]
