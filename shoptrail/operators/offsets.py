@@ -279,3 +279,23 @@ def consumer_lag_history(commits: DataFrame, records: DataFrame) -> DataFrame:
         )
         .withColumn("lag", F.col("log_end_offset") - F.col("committed_offset"))
     )
+
+
+def echo_share_by_hour(events: DataFrame, within_seconds: int = 1, pairs=ECHO_TOPICS) -> DataFrame:
+    """Per echo topic and publish hour: its records, how many of them echo a
+    message of the paired topic, and that share, to correct topic totals
+    for actions counted twice. Echo keys meet their records through a join
+    hashed on the full record key."""
+    echo_topics = [e for e, _ in pairs]
+    on_echo_topics = events.filter(F.col("topic").isin(echo_topics)).select(
+        "topic", "partition", "offset", F.date_trunc("hour", "timestamp").alias("hour_start")
+    )
+    echoes = echo_messages(events, within_seconds, pairs).select(
+        "topic", "partition", "offset", F.lit(1).alias("is_echo")
+    )
+    return (
+        on_echo_topics.join(echoes, ["topic", "partition", "offset"], "left")
+        .groupBy("topic", "hour_start")
+        .agg(F.count(F.lit(1)).alias("record_count"), F.count("is_echo").alias("echo_count"))
+        .withColumn("echo_share", F.col("echo_count") / F.col("record_count"))
+    )

@@ -211,6 +211,10 @@ def echo_messages(spark: SparkSession, base: str) -> DataFrame:
     return offsets.echo_messages(common.events(spark, base))
 
 
+def echo_share_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    return offsets.echo_share_by_hour(common.events(spark, base))
+
+
 def _commits(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, base, "offset_commits")

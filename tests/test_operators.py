@@ -273,3 +273,16 @@ def test_topic_retention_check(spark):
     got = sorted((r.topic, r.retention_hours, r.record_count, r.expired_count, r.export_time)
                  for r in quality.topic_retention_check(recs, catalog).collect())
     assert got == [("a", 24, 2, 1, sec(3600 * 48)), ("b", 1, 2, 0, sec(3600 * 48))]
+
+
+def test_echo_share_by_hour(spark):
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, action_type string, target string, value string, url string"
+    f = ("add_to_cart", "btn", "Added X", "https://shop.example/x")
+    rows = [
+        ("added_to_cart", 0, 0, sec(0.2), *f),
+        ("product_availability", 0, 0, sec(0.5), *f),
+        ("product_availability", 0, 1, sec(100), *f),
+        ("product_variant_selected", 0, 0, sec(3700), "click", "v", "c", "u"),
+    ]
+    got = sorted(map(tuple, offsets.echo_share_by_hour(spark.createDataFrame(rows, schema)).collect()))
+    assert got == [("product_availability", T0, 2, 1, 0.5), ("product_variant_selected", sec(3600), 1, 0, 0.0)]
