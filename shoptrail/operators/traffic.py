@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.payload import parse_payload, parse_payload_text
 from shoptrail.functions.text import url_host
 
 # Minutes of history behind a burst baseline, and the burst thresholds.
@@ -117,21 +118,22 @@ def late_share_by_hour(events: DataFrame, delay_seconds: int = 60) -> DataFrame:
     )
 
 
-def publish_delay_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate p50/p90/p99 of the publish delay per topic, with the
-    exact count and maximum. ``percentile_approx`` keeps a mergeable sketch
-    per task, so no topic's delays are ever gathered in one place."""
+def publish_delay_quantiles(events: DataFrame, accuracy: int = 10_000, by: str = "topic") -> DataFrame:
+    """Approximate p50/p90/p99 of the publish delay per topic (or another
+    key), with the exact count and maximum. ``percentile_approx`` keeps a
+    mergeable sketch per task, so no group's delays are ever gathered in
+    one place."""
     q = F.percentile_approx(publish_delay_seconds(), [0.5, 0.9, 0.99], accuracy)
     return (
         events.filter(F.col("shopping_timestamp").isNotNull())
-        .groupBy("topic")
+        .groupBy(by)
         .agg(
             F.count(F.lit(1)).alias("record_count"),
             q.alias("q"),
             F.max(publish_delay_seconds()).alias("max_delay"),
         )
         .select(
-            "topic",
+            by,
             "record_count",
             F.col("q")[0].alias("p50"),
             F.col("q")[1].alias("p90"),
@@ -214,3 +216,16 @@ def partition_rate_per_minute(records: DataFrame) -> DataFrame:
     )
     topic_minute = Window.partitionBy("topic", "minute_start")
     return per.withColumn("share", F.col("record_count") / F.sum("record_count").over(topic_minute))
+
+
+def client_clock_skew(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Publish-delay quantiles per value of the optional ``client`` payload
+    key (null when a producer sends none), to find client versions whose
+    clocks run ahead or behind. The client and the event time are parsed
+    before the de-duplication shuffle."""
+    keyed = records.select(
+        "topic", "partition", "offset", "timestamp",
+        parse_payload("value", ["shopping_timestamp"]).getField("shopping_timestamp").alias("shopping_timestamp"),
+        parse_payload_text("value", ["client"]).getField("client").alias("client"),
+    ).dropDuplicates(["topic", "partition", "offset"])
+    return publish_delay_quantiles(keyed, accuracy, by="client")

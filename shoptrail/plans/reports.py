@@ -121,6 +121,10 @@ def publish_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return traffic.publish_delay_quantiles(common.events(spark, base, TIME))
 
 
+def client_clock_skew(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.client_clock_skew(common.shopping_records(spark, base))
+
+
 def late_share_by_hour(spark: SparkSession, base: str) -> DataFrame:
     return traffic.late_share_by_hour(common.events(spark, base, TIME))
 

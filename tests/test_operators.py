@@ -286,3 +286,16 @@ def test_echo_share_by_hour(spark):
     ]
     got = sorted(map(tuple, offsets.echo_share_by_hour(spark.createDataFrame(rows, schema)).collect()))
     assert got == [("product_availability", T0, 2, 1, 0.5), ("product_variant_selected", sec(3600), 1, 0, 0.0)]
+
+
+def test_client_clock_skew_groups_by_client(spark):
+    def rec(i, delay, client):
+        body = {"shopping_timestamp": "2024-01-01T00:00:00Z", "action_type": "click"}
+        if client is not None:
+            body["client"] = client
+        import json as _json
+        return ("t", 0, i, sec(delay), _json.dumps(body).encode())
+
+    rows = [rec(0, 1, "app-1"), rec(1, 3, "app-1"), rec(1, 3, "app-1"), rec(2, -2, None)]
+    got = {r.client: (r.record_count, r.max_delay) for r in traffic.client_clock_skew(spark.createDataFrame(rows, REC)).collect()}
+    assert got == {"app-1": (2, 3.0), None: (1, -2.0)}
