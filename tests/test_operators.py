@@ -2,6 +2,7 @@
 nulls, repeats). The rows are made up for the test."""
 
 import datetime as dt
+import json
 
 
 from shoptrail.operators import metrics, offsets, quality, search, traffic
@@ -293,8 +294,7 @@ def test_client_clock_skew_groups_by_client(spark):
         body = {"shopping_timestamp": "2024-01-01T00:00:00Z", "action_type": "click"}
         if client is not None:
             body["client"] = client
-        import json as _json
-        return ("t", 0, i, sec(delay), _json.dumps(body).encode())
+        return ("t", 0, i, sec(delay), json.dumps(body).encode())
 
     rows = [rec(0, 1, "app-1"), rec(1, 3, "app-1"), rec(1, 3, "app-1"), rec(2, -2, None)]
     got = {r.client: (r.record_count, r.max_delay) for r in traffic.client_clock_skew(spark.createDataFrame(rows, REC)).collect()}
