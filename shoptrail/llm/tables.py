@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +16,27 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents")
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """`rows` written to the shared checkpoint folder and read back.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder that `spark.checkpoint.dir` names.
 
-    The folder is the session's `spark.checkpoint.dir`; only a session without
-    one, such as a test's, gets a temporary folder.
+    Only a session without one, such as a test's, gets a temporary folder.
     """
-    context = rows.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         folder = context.getConf().get("spark.checkpoint.dir", None)
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """`rows` written to the shared checkpoint folder and read back."""
+    checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """`rows` written as Parquet to a new folder in the shared checkpoint folder, and read back."""
+    spark = rows.sparkSession
+    folder = f"{checkpoint_folder(spark)}/stage-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.parquet(folder)
