@@ -196,11 +196,12 @@ def outer_links(lists: DataFrame, found: DataFrame, texts: DataFrame, size: int)
     components meet all documents of that component's lists, in blocks of
     `BLOCK_ROWS` by `BLOCK_ROWS`.
     """
-    rows = lists.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rows = checkpointed(lists.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")))
     parts = rows.groupBy("value", "component").agg(F.count("*").alias("n"))
     hubs = parts.groupBy("value").agg(F.max(F.struct("n", -F.col("component"))).alias("most"), F.count("*").alias("parts"))
     hubs = hubs.where("parts > 1").select("value", (-F.col("most")["col2"]).alias("hub"))
-    met = rows.join(hubs, "value").select("hub", "id", "component").distinct().withColumn("outer", F.col("hub") != F.col("component"))
+    met = checkpointed(rows.join(hubs, "value").select("hub", "id", "component").distinct())
+    met = met.withColumn("outer", F.col("hub") != F.col("component"))
     blocks = met.groupBy("hub").agg(
         F.ceil(F.count_if("outer") / BLOCK_ROWS).cast("int").alias("outer_blocks"),
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("all_blocks"),
