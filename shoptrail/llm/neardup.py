@@ -139,11 +139,11 @@ def _estimate(a: str, b: str) -> Column:
 
 
 def likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose joint sketch does not rule them out."""
+    """The pairs (a, b) whose sizes and joint sketch do not rule them out."""
     for side in "ab":
-        its = sets.select(F.col("id").alias(side), F.col("sketch").alias(f"_{side}"))
+        its = sets.select(F.col("id").alias(side), F.col("n").alias(f"_n{side}"), F.col("sketch").alias(f"_{side}"))
         pairs = pairs.join(its, side)
-    return pairs.where(_estimate("_a", "_b") >= ESTIMATE).select("a", "b")
+    return pairs.where(_near_sizes("_na", "_nb")).where(_estimate("_a", "_b") >= ESTIMATE).select("a", "b")
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -152,16 +152,14 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """The pairs whose full sets are similar enough. `texts` has id and text."""
+    """The pairs whose full sets are similar enough. `texts` has id and text of all their documents."""
 
     def check(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for a, b in batches:
             yield pa.array([similar(x, y) for x, y in zip(shingle_sets(a, size), shingle_sets(b, size))], pa.bool_())
 
-    used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = checkpointed(texts.join(used, "id"))
     for side in "ab":
-        pairs = pairs.join(wanted.select(F.col("id").alias(side), F.col("text").alias(f"_{side}")), side)
+        pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"_{side}")), side)
     return pairs.where(F.arrow_udf(check, "boolean")("_a", "_b")).select("a", "b")
 
 
@@ -227,20 +225,19 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     own = checkpointed(docs.select("doc_id", sketch(F.col("text"), size).alias("s")).select("doc_id", "s.*"))
     sets = own.where("n > 0").groupBy("n", "digest").agg(F.min_by("sketch", "doc_id").alias("sketch"), F.min("doc_id").alias("id"))
     sets = checkpointed(sets)
-    lists = checkpointed(
-        sets.select("id", "n", F.explode(list_values(F.col("sketch"), slot_counts(sets))).alias("value"))
-    )
-    lengths = lists.groupBy("value").agg(F.count("*").alias("length"), F.min(F.struct("id", "n")).alias("first")).where("length > 1")
+    lists = sets.select("id", "n", F.explode(list_values(F.col("sketch"), slot_counts(sets))).alias("value"))
+    lengths = lists.groupBy("value").agg(F.count("*").alias("length"), F.min("id").alias("first")).where("length > 1")
     lists = checkpointed(lists.join(lengths, "value"))
     short = lists.where(F.col("length") <= LONG_LIST)
     left = short.select("value", F.col("id").alias("a"), F.col("n").alias("a_n"))
     right = short.select("value", F.col("id").alias("b"), F.col("n").alias("b_n"))
     pairs = left.join(right, "value").where((F.col("a") < F.col("b")) & _near_sizes("a_n", "b_n")).select("a", "b")
     long = lists.where(F.col("length") > LONG_LIST)
-    firsts = long.select(F.col("first.id").alias("a"), F.col("id").alias("b"), F.col("first.n").alias("a_n"), F.col("n").alias("b_n"))
-    firsts = firsts.where((F.col("a") < F.col("b")) & _near_sizes("a_n", "b_n")).select("a", "b")
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    links = checkpointed(verified(checkpointed(likely(pairs.unionByName(firsts).distinct(), sets)), texts, size))
+    firsts = long.select(F.col("first").alias("a"), F.col("id").alias("b")).where("a < b")
+    pairs = checkpointed(likely(pairs.unionByName(firsts).distinct(), sets))
+    used = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(long.select("id")).distinct()
+    texts = checkpointed(docs.select(F.col("doc_id").alias("id"), "text").join(used, "id"))
+    links = checkpointed(verified(pairs, texts, size))
     found = components(links)
     more = checkpointed(outer_links(long.select("value", "id"), found, texts, size))
     found = components(links.unionByName(more))
