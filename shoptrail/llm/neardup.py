@@ -5,9 +5,9 @@ fingerprints of them under one hash function. Equal sets are taken together
 first. Inverted lists of retained values then find the pairs that overlap:
 
 * A document is entered under the values that are rarest in all sketches, as
-  many as any sketch close enough must share one of.
-* Pairs of a short list are compared by length and by the estimate that their
-  joint sketch gives, and verified on the full sets.
+  many as any sketch close enough must share `OVERLAP` of.
+* Pairs that meet in `OVERLAP` short lists are compared by length and by the
+  estimate that their joint sketch gives, and verified on the full sets.
 * In a long list each document is compared with the first. Those that stay
   apart from the list's main component are then compared with the whole list,
   in blocks, so that no link is lost and no list is expanded into its pairs.
@@ -35,6 +35,8 @@ SKETCH = 64
 #: similarity that their joint sketch shows: each five deviations below the mean.
 SHARED = 36
 ESTIMATE = 0.55
+#: Lists that similar texts share at least.
+OVERLAP = 3
 #: Slots in which the frequency of retained values is counted.
 SLOT_BITS = 16
 LONG_LIST = 64
@@ -107,8 +109,8 @@ def slot_counts(sets: DataFrame) -> np.ndarray:
 def list_values(sketches: Column, counts: np.ndarray) -> Column:
     """The values a document is listed under: the rarest of its sketch.
 
-    Two sets that share `o` of `k` values under one order must share one of the
-    first k - o + 1. A set of up to 51 shingles has partners that are whole in
+    Two sets that share `o` of `k` values under one order must share `OVERLAP`
+    of the first k - o + OVERLAP. A set of up to 51 shingles has partners that are whole in
     their sketches; for larger ones `SHARED` is a lower bound of `o`.
     """
 
@@ -120,7 +122,7 @@ def list_values(sketches: Column, counts: np.ndarray) -> Column:
             place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             whole = sizes * 100 <= SKETCH * SIMILARITY
             shared = np.where(whole, -(-sizes * SIMILARITY // 100), SHARED)
-            keep = place < np.repeat(sizes - shared + 1, sizes)
+            keep = place < np.repeat(sizes - shared + OVERLAP, sizes)
             kept = np.bincount(owner[keep], minlength=len(sizes))
             ends = np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(values[order][keep].view(np.int64)))
@@ -231,7 +233,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     short = lists.where(F.col("length") <= LONG_LIST)
     left = short.select("value", F.col("id").alias("a"), F.col("n").alias("a_n"))
     right = short.select("value", F.col("id").alias("b"), F.col("n").alias("b_n"))
-    pairs = left.join(right, "value").where((F.col("a") < F.col("b")) & _near_sizes("a_n", "b_n")).select("a", "b")
+    pairs = left.join(right, "value").where((F.col("a") < F.col("b")) & _near_sizes("a_n", "b_n"))
+    # A pair with a long list in common is found there, so its short ones may be fewer.
+    pairs = pairs.groupBy("a", "b").count().where(F.col("count") >= OVERLAP).select("a", "b")
     long = lists.where(F.col("length") > LONG_LIST)
     firsts = long.select(F.col("first").alias("a"), F.col("id").alias("b")).where("a < b")
     pairs = checkpointed(likely(pairs.unionByName(firsts).distinct(), sets))
