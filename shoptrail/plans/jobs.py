@@ -24,7 +24,7 @@ from shoptrail.sinks.documents import DocumentCollection
 from shoptrail.sinks.push import FolderReceiver
 from shoptrail.sinks.topics import publish_to_folders
 from shoptrail.sources.tables import read_table
-from shoptrail.sources.topics import stream_records
+from shoptrail.sources.topics import stream_table
 from shoptrail.streaming.jobs import (
     FanOut,
     run_to_end,
@@ -45,9 +45,9 @@ def _write_parquet(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def record_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Stored topic records read as a stream (the record file in ``base``)."""
+    """Stored topic records read as a stream (a file or folder in ``base``)."""
     use_utc(spark)
-    return stream_records(spark, base, file_glob=RECORDS_FILE)
+    return stream_table(spark, base, RECORDS_FILE)
 
 
 # --- batch writers -------------------------------------------------------
@@ -242,7 +242,7 @@ def clock_sampled_topic_totals(spark: SparkSession, base: str, files_per_batch:
     root = run_folder(spark, "clock-samples")
     folder = os.path.join(root, "samples")
     use_utc(spark)
-    source = stream_records(spark, base, file_glob=RECORDS_FILE, max_files_per_trigger=files_per_batch)
+    source = stream_table(spark, base, RECORDS_FILE, max_files_per_trigger=files_per_batch)
     run_to_end(
         start_clock_sampled_totals(
             source, folder, os.path.join(root, "checkpoint"),

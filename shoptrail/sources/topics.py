@@ -60,6 +60,18 @@ def stream_records(
     return reader.parquet(folder)
 
 
+def stream_table(
+    spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stored record table of ``base`` as a stream: one file, or a folder
+    of part files, which may be partitioned by topic."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return stream_records(spark, path.toString(), max_files_per_trigger=max_files_per_trigger)
+    return stream_records(spark, base, file_glob=name, max_files_per_trigger=max_files_per_trigger)
+
+
 def kafka_options(
     servers: str,
     topics: list[str] | tuple[str, ...] = SHOPPING_TOPICS,
