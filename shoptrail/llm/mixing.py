@@ -37,8 +37,8 @@ def water_fill(sources: DataFrame, max_epochs: float = MAX_EPOCHS) -> DataFrame:
     """Add `target` to one row a source (source_size, weight).
 
     Sources are taken by how soon they fill. One is full if the level that is
-    left for it and those after it reaches its cap; the first that is not full
-    sets the level of all the rest.
+    left for it and those after it reaches its cap; the first that is not full has
+    the highest level of those left and sets it for all of them.
     """
     cap = F.col("source_size") * F.lit(float(max_epochs))
     order = Window.orderBy(F.col("_cap") / F.col("weight"), F.asc_nulls_last("source"))
@@ -46,8 +46,8 @@ def water_fill(sources: DataFrame, max_epochs: float = MAX_EPOCHS) -> DataFrame:
     total = F.sum("source_size").over(Window.partitionBy())
     level = (total - F.coalesce(F.sum("_cap").over(before), F.lit(0.0))) / F.sum("weight").over(rest)
     filled = sources.withColumn("_cap", cap).withColumn("_level", level)
-    open_level = F.when(F.col("_cap") > F.col("_level") * F.col("weight"), F.struct(F.col("_cap") / F.col("weight"), "_level"))
-    common = F.min(open_level).over(Window.partitionBy())["_level"]
+    open_level = F.when(F.col("_cap") > F.col("_level") * F.col("weight"), F.col("_level"))
+    common = F.max(open_level).over(Window.partitionBy())
     return (
         filled.withColumn("target", F.coalesce(F.least("_cap", common * F.col("weight")), F.col("_cap")))
         .drop("_cap", "_level")
