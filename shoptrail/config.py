@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The nine shopping topics the clickstream publishes to, in publish-script order.
 SHOPPING_TOPICS = (
@@ -73,3 +73,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
         root = root[len("file:"):]
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared checkpoint folder and read back, so
+    that later steps don't repeat the work."""
+    context = rows.sparkSession.sparkContext
+    root = checkpoint_root(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return rows.checkpoint()

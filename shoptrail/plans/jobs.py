@@ -9,22 +9,23 @@ root (``spark.checkpoint.dir``) and returns what it wrote, read back.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.config import run_folder, use_utc
 from shoptrail.operators import offsets, quality
-from shoptrail.operators.events import encode_events, events_table, format_records
+from shoptrail.operators.events import distinct_records, encode_events, events_table, format_records
 from shoptrail.operators.metrics import clean_samples
 from shoptrail.operators.windows import window_counts
 from shoptrail.plans import common
-from shoptrail.schema import RECORD_KEY, WINDOW_COUNT_COLUMNS
+from shoptrail.schema import COMMIT_SCHEMA, RECORD_KEY, WINDOW_COUNT_COLUMNS
 from shoptrail.sinks.documents import DocumentCollection
 from shoptrail.sinks.push import FolderReceiver
-from shoptrail.sinks.topics import publish_to_folders
-from shoptrail.sources.tables import read_table
-from shoptrail.sources.topics import stream_table
+from shoptrail.sinks.topics import publish_records, publish_to_folders
+from shoptrail.sources.tables import path_exists, read_table
+from shoptrail.sources.topics import first_start_position, published_since, stream_records, stream_table
 from shoptrail.streaming.jobs import (
     FanOut,
     run_to_end,
@@ -86,14 +87,15 @@ def clean_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, "checked")).filter(F.col("status") == "ok").drop("status")
 
 
-def current_offsets_job(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the commit log into a current-offsets table."""
+def current_offsets_job(spark: SparkSession, base: str, current: str | None = None) -> DataFrame:
+    """Merge the commit log into the current-offsets table.
+
+    ``current`` is the folder of the table so far; without it the log starts
+    a new one. The merged table is written to a folder of its own."""
     use_utc(spark)
-    root = run_folder(spark, "current-offsets")
     commits = read_table(spark, base, "offset_commits")
-    empty = commits.limit(0).select("group_id", "topic", "partition", "committed_offset", "commit_time", "metadata")
-    merged = offsets.merge_offset_commits(empty, commits)
-    return _write_parquet(spark, merged, os.path.join(root, "v1"))
+    before = spark.read.parquet(current) if current else commits.limit(0)
+    return _write_parquet(spark, offsets.merge_offset_commits(before, commits), run_folder(spark, "current-offsets"))
 
 
 def metric_cleaning_job(spark: SparkSession, base: str) -> DataFrame:
@@ -112,28 +114,43 @@ def event_publish_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out).select(*RECORD_KEY, "payload")
 
 
-def event_reader_job(spark: SparkSession, base: str, group: str = "event-reader") -> DataFrame:
-    """Replay the shopping topics for a consumer group from its committed
-    offsets (or the earliest record), render each event, and commit the
-    next offset per partition."""
-    use_utc(spark)
-    root = run_folder(spark, f"reader-{group}")
-    commits = read_table(spark, base, "offset_commits").filter(F.col("group_id") == group)
-    start = offsets.latest_offset_commits(commits).select(
+def read_new_records(spark: SparkSession, records: DataFrame, folder: str, group: str, earlier: DataFrame | None = None) -> DataFrame:
+    """Render the records that a consumer group has not read yet.
+
+    The group's commits are kept in ``folder`` and the next run starts there.
+    ``earlier`` holds commits made elsewhere. A partition without a commit is
+    read from its earliest record. The commit follows the written text, so a
+    run that fails is repeated in full.
+    """
+    run = f"run-{uuid.uuid4().hex[:12]}"
+    commits = spark.createDataFrame([], COMMIT_SCHEMA) if earlier is None else earlier.select(*COMMIT_SCHEMA.fieldNames())
+    log = os.path.join(folder, "commits")
+    if path_exists(spark, log):
+        commits = commits.unionByName(spark.read.schema(COMMIT_SCHEMA).parquet(log))
+    start = offsets.latest_offset_commits(commits.filter(F.col("group_id") == group)).select(
         "topic", "partition", F.col("committed_offset").alias("start_offset")
     )
-    records = common.distinct_shopping(spark, base)
-    todo = records.join(start, ["topic", "partition"], "left").filter(
-        F.col("offset") >= F.coalesce(F.col("start_offset"), F.lit(0))
+    unread = records.join(start, ["topic", "partition"], "left").filter(
+        F.col("offset") >= F.coalesce("start_offset", F.lit(0))
     )
-    todo.select(*RECORD_KEY, "value").write.mode("errorifexists").parquet(os.path.join(root, "read"))
-    read = spark.read.parquet(os.path.join(root, "read"))
-    format_records(read).write.mode("errorifexists").parquet(os.path.join(root, "text"))
-    read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
+    text = _write_parquet(spark, format_records(distinct_records(unread)), os.path.join(folder, "text", run))
+    text.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
         F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",
         F.current_timestamp().alias("commit_time"), F.lit(None).cast("string").alias("metadata"),
-    ).write.mode("errorifexists").parquet(os.path.join(root, "commits"))
-    return spark.read.parquet(os.path.join(root, "text"))
+    ).write.mode("append").parquet(log)
+    return text
+
+
+def event_reader_job(
+    spark: SparkSession, base: str, group: str = "event-reader", folder: str | None = None
+) -> DataFrame:
+    """Replay the shopping topics for a consumer group from its committed
+    offsets (or the earliest record) as text. A later run with the same
+    ``folder`` returns only what is new."""
+    return read_new_records(
+        spark, common.shopping_records(spark, base), folder or run_folder(spark, f"reader-{group}"), group,
+        read_table(spark, base, "offset_commits"),
+    )
 
 
 def batch_window_documents_job(spark: SparkSession, base: str, collection: str | None = None) -> DataFrame:
@@ -147,32 +164,59 @@ def batch_window_documents_job(spark: SparkSession, base: str, collection: str |
 
 # --- streaming jobs ------------------------------------------------------
 
+def _collected_windows(spark: SparkSession, docs: DocumentCollection) -> DataFrame:
+    found = docs.read(spark)
+    if found is None:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, action_type string, event_count bigint")
+    return found.select(*WINDOW_COUNT_COLUMNS)
+
+
 def action_window_job(
     spark: SparkSession,
     base: str,
     window: str = "1 minute",
     slide: str | None = None,
     delay: str = "1 minute",
+    topics: list[str] | None = None,
+    start: str | None = None,
+    checkpoint: str | None = None,
+    collection: str | None = None,
 ) -> DataFrame:
     """The flagship stream: subscribe to the shopping topics, parse, count
     per action in event-time windows under the watermark, and append each
-    closed window to the document collection."""
+    closed window to the document collection.
+
+    ``start`` leaves out what was published before it; the first start is
+    recorded beside the checkpoint and holds for every restart. A run with
+    the ``checkpoint`` and ``collection`` of an earlier one goes on where
+    that stopped.
+    """
     root = run_folder(spark, "action-windows")
+    checkpoint = checkpoint or os.path.join(root, "checkpoint")
+    docs = DocumentCollection(collection or os.path.join(root, "documents"))
+    records = record_stream(spark, base)
+    if start is not None:
+        records = published_since(records, first_start_position(spark, checkpoint, start))
+    run_to_end(start_window_documents(
+        records, docs, checkpoint,
+        topics=topics or common.shopping_topics(spark, base), state_partitions=spark.sparkContext.defaultParallelism,
+        window=window, slide=slide, delay=delay,
+    ))
+    return _collected_windows(spark, docs)
+
+
+def publish_subscribe_job(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the shopping events to topics, then subscribe to those topics
+    and count actions per minute."""
+    root = run_folder(spark, "published-topics")
+    timed = common.events(spark, base).filter(F.col("shopping_timestamp").isNotNull())
+    publish_records(encode_events(timed, keep=["topic"]), os.path.join(root, "topics"))
     docs = DocumentCollection(os.path.join(root, "documents"))
-    query = start_window_documents(
-        record_stream(spark, base),
-        docs,
-        os.path.join(root, "checkpoint"),
+    run_to_end(start_window_documents(
+        stream_records(spark, os.path.join(root, "topics")), docs, os.path.join(root, "checkpoint"),
         topics=common.shopping_topics(spark, base), state_partitions=spark.sparkContext.defaultParallelism,
-        window=window,
-        slide=slide,
-        delay=delay,
-    )
-    run_to_end(query)
-    found = docs.read(spark)
-    if found is None:
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, action_type string, event_count bigint")
-    return found.select(*WINDOW_COUNT_COLUMNS)
+    ))
+    return _collected_windows(spark, docs)
 
 
 def sliding_window_job(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,18 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
+# A consumer group's commit of the next offset to read.
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("group_id", T.StringType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("committed_offset", T.LongType()),
+        T.StructField("commit_time", T.TimestampType()),
+        T.StructField("metadata", T.StringType()),
+    ]
+)
+
 RECORD_KEY = ["topic", "partition", "offset"]
 
 EVENT_FIELDS = ["shopping_timestamp", "action_type", "target", "value", "url"]

@@ -12,6 +12,7 @@ import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail.config import MAX_CATALOG_TOPICS, SHOPPING_TOPICS
 from shoptrail.schema import RECORD_SCHEMA
@@ -46,13 +47,14 @@ def stream_records(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    schema: StructType = RECORD_SCHEMA,
 ) -> DataFrame:
     """Topic records arriving as files in a folder, as a stream.
 
     ``file_glob`` picks the record files among others in the folder;
     ``max_files_per_trigger`` bounds each micro-batch.
     """
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -61,15 +63,19 @@ def stream_records(
 
 
 def stream_table(
-    spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    schema: StructType = RECORD_SCHEMA,
 ) -> DataFrame:
-    """A stored record table of ``base`` as a stream: one file, or a folder
+    """A stored table of ``base`` as a stream: one file, or a folder
     of part files, which may be partitioned by topic."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}")
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.getFileStatus(path).isDirectory():
-        return stream_records(spark, path.toString(), max_files_per_trigger=max_files_per_trigger)
-    return stream_records(spark, base, file_glob=name, max_files_per_trigger=max_files_per_trigger)
+        return stream_records(spark, path.toString(), max_files_per_trigger=max_files_per_trigger, schema=schema)
+    return stream_records(spark, base, file_glob=name, max_files_per_trigger=max_files_per_trigger, schema=schema)
 
 
 def kafka_options(
