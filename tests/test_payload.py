@@ -36,6 +36,21 @@ CASES = [
     (b'{"shopping_timestamp": "2024-01-01T00:00:07Z", ' + OK + b', "value": "a\xffb"}', T0, "click", "invalid_utf8", "iso_z"),
     (b"{'shopping_timestamp': '2024-01-01T00:00:07Z', 'action_type': 'click'}", T0, "click", "ok", "iso_z"),
     (b'  {"shopping_timestamp": "2024-01-01T00:00:07Z", ' + OK + b"}  \n", T0, "click", "ok", "iso_z"),
+    (b'{"shopping_timestamp": "2024-01-01T00:00:07Z", ' + OK + b"} trailing", None, None, "not_json_object", "no_object"),
+    (b'{"shopping_timestamp": "2024-01-01T00:00:07Z", ' + OK + b"}{" + OK + b"}", None, None, "not_json_object", "no_object"),
+    (b'{"shopping_timestamp": "2024-01-01T00:00:07Z", ' + OK + b"}, {" + OK + b"}", None, None, "not_json_object", "no_object"),
+    (b'{"shopping_timestamp": "2024-01-01T00:00:07Z", ' + OK + b"}}", None, None, "not_json_object", "no_object"),
+    (b'{"shopping_timestamp": "2024-01-01T00:00:07Z", ' + OK + b"}]", None, None, "not_json_object", "no_object"),
+    (b"null", None, None, "not_json_object", "no_object"),
+    (b"   ", None, None, "not_json_object", "no_object"),
+    (b"17", None, None, "not_json_object", "no_object"),
+    (b'{"shopping_timestamp": "2024", ' + OK + b"}", None, "click", "bad_time", "other_text"),
+    (b'{"shopping_timestamp": "2024-01-01", ' + OK + b"}", None, "click", "bad_time", "other_text"),
+    (b'{"shopping_timestamp": "2024-02-30T00:00:07Z", ' + OK + b"}", None, "click", "bad_time", "iso_z"),
+    (b'{"shopping_timestamp": "2024-01-01T00:00:07.1234567Z", ' + OK + b"}", None, "click", "bad_time", "other_text"),
+    (b'{"shopping_timestamp": "1704067207", ' + OK + b"}", None, "click", "bad_time", "other_text"),
+    (b'{"shopping_timestamp": "NaN", ' + OK + b"}", None, "click", "bad_time", "other_text"),
+    (b'{"shopping_timestamp": 1704067207.5, ' + OK + b"}", None, "click", "bad_time", "number"),
 ]
 
 
