@@ -14,7 +14,7 @@ runs the same arrival as a real stream, and tests check the two agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shoptrail.config import WATERMARK_DELAY, WINDOW
@@ -115,10 +115,17 @@ def late_events(
     window: str = WINDOW,
     delay: str = WATERMARK_DELAY,
     batches: DataFrame | None = None,
+    dropped: Observation | None = None,
 ) -> DataFrame:
     """Closed-window counts of an append-mode stream: windows ending at or
-    before the final watermark, late records excluded."""
-    counts = _kept_counts(late_flagged_events(events, window, delay, batches))
+    before the final watermark, late records excluded.
+
+    ``dropped`` observes how many records the watermark drops, as
+    ``dropped_rows``, while the counts are worked out."""
+    flagged = late_flagged_events(events, window, delay, batches)
+    if dropped is not None:
+        flagged = flagged.observe(dropped, F.count_if("dropped").alias("dropped_rows"))
+    counts = _kept_counts(flagged)
     return counts.filter(F.col("window_end") <= F.col("final_watermark")).drop("final_watermark")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.config import use_utc
@@ -307,8 +307,9 @@ def _thresholds(spark: SparkSession, base: str) -> DataFrame:
     return arrival.arrival_batches(raw)
 
 
-def late_events(spark: SparkSession, base: str) -> DataFrame:
-    return arrival.late_events(common.events(spark, base, TIME_ACTION), batches=_thresholds(spark, base))
+def late_events(spark: SparkSession, base: str, dropped: Observation | None = None) -> DataFrame:
+    """Closed-window counts; ``dropped`` observes the rows that the watermark drops."""
+    return arrival.late_events(common.events(spark, base, TIME_ACTION), batches=_thresholds(spark, base), dropped=dropped)
 
 
 def late_drop_report(spark: SparkSession, base: str) -> DataFrame:

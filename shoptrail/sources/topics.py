@@ -9,6 +9,7 @@ against a broker the same list goes to the Kafka source's ``subscribe``.
 from __future__ import annotations
 
 import json
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,7 +157,7 @@ def first_start_position(spark: SparkSession, checkpoint: str, start: str | None
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
     if start is None:
-        start = spark.sql("SELECT CAST(current_timestamp() AS STRING) AS start").first().start
+        start = datetime.now(timezone.utc).isoformat()
     spark.createDataFrame([(start,)], "start string").coalesce(1).write.mode("errorifexists").json(path)
     return start
 

@@ -299,3 +299,13 @@ def test_client_clock_skew_groups_by_client(spark):
     rows = [rec(0, 1, "app-1"), rec(1, 3, "app-1"), rec(1, 3, "app-1"), rec(2, -2, None)]
     got = {r.client: (r.record_count, r.max_delay) for r in traffic.client_clock_skew(spark.createDataFrame(rows, REC)).collect()}
     assert got == {"app-1": (2, 3.0), None: (1, -2.0)}
+
+
+def test_late_events_report_the_rows_they_drop(spark, small):
+    from pyspark.sql import Observation
+
+    from shoptrail.plans import reports
+
+    dropped = Observation()
+    reports.late_events(spark, small, dropped).collect()
+    assert dropped.get["dropped_rows"] == reports.late_drop_report(spark, small).count() > 0

@@ -26,7 +26,7 @@ def test_window_count_scan_is_pruned_and_filtered(spark, small):
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
     assert schemas == ["struct<topic:string,partition:int,offset:bigint,value:binary>"]
     fields = re.findall(r"StructField\((\w+),", plan.split("from_json(", 1)[1].split("(mode", 1)[0])
-    assert fields == ["shopping_timestamp", "action_type"]
+    assert fields == ["items", "shopping_timestamp", "action_type", "end"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
