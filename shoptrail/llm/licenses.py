@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import read_documents
-from .words import BY_SYMBOL, Words, text_blocks
+from .words import BY_SPACE, BY_SYMBOL, Words, text_blocks
 
 CONTAINMENT = 0.9
 
@@ -106,8 +106,11 @@ class Index:
     def needed(self, words: list | frozenset) -> int:
         return math.ceil(self.threshold * len(words) - 1e-9)
 
-    def find(self, words: np.ndarray, lines: np.ndarray, hits: np.ndarray) -> tuple[list, dict]:
-        """Places of phrases [(start, label)] and {label: containment} of templates in one text."""
+    def find(self, words: np.ndarray, paragraphs: np.ndarray, hits: np.ndarray) -> tuple[list, dict]:
+        """Places of phrases [(start, label)] and {label: containment} of templates in one text.
+
+        A template is looked for in the words around a hit, in the same paragraph.
+        """
         places, found = [], {}
         for at in hits.tolist():
             word = int(words[at])
@@ -118,7 +121,7 @@ class Index:
             for template, rank, label in self.prefixes.get(word, ()):
                 reach, needed = 2 * len(template), self.needed(template)
                 low, high = max(0, at - reach), at + reach + 1
-                block = words[low:high][lines[low:high] == lines[at]]
+                block = words[low:high][paragraphs[low:high] == paragraphs[at]]
                 if len(template) - rank < needed or len(block) < needed:
                     continue
                 share = len(template.intersection(block.tolist())) / len(template)
@@ -133,6 +136,13 @@ def _known(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return keys[at] == words
 
 
+def empty_lines(data: np.ndarray) -> np.ndarray:
+    """Where lines of white space alone end; notices are wrapped, so other line breaks part nothing."""
+    breaks = np.flatnonzero(data == 10)
+    before = np.searchsorted(np.flatnonzero(~BY_SPACE[data]), breaks)
+    return breaks[1:][before[1:] == before[:-1]]
+
+
 def word_frequency(docs: DataFrame, vocabulary: list[int]) -> dict[int, int]:
     """How often all texts have each of the given words."""
     keys = np.array(sorted(vocabulary), np.uint64)
@@ -163,13 +173,13 @@ def license_report(text: Column, index: Index) -> Column:
                 found = Words(data, offsets, BY_SYMBOL)
                 words = found.fingerprints()
                 hits = np.flatnonzero(_known(words, index.keys))
-                breaks = np.flatnonzero(data == 10)
+                breaks = empty_lines(data)
                 ends = np.searchsorted(hits, found.bounds)
                 for k, (low, high) in enumerate(zip(found.bounds, found.bounds[1:])):
                     places, shares = [], {}
                     if ends[k] < ends[k + 1]:
-                        lines = np.searchsorted(breaks, found.starts[low:high])
-                        places, shares = index.find(words[low:high], lines, hits[ends[k] : ends[k + 1]] - low)
+                        paragraphs = np.searchsorted(breaks, found.starts[low:high])
+                        places, shares = index.find(words[low:high], paragraphs, hits[ends[k] : ends[k + 1]] - low)
                     starts, base = [p for p, _ in places], {label for _, label in places}
                     rows.append((
                         int(high - low), len(places), min(starts, default=None), max(starts, default=None),

@@ -127,6 +127,20 @@ def test_licences_named_across_lines_and_by_notice(spark):
     }
 
 
+def test_wrapped_notices_are_found(spark):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+               "documentation files (the \"Software\"), to deal\nin the Software without restriction.",
+        "bsd": " * Redistribution and use in source and binary forms, with or without\r\n * modification, are permitted provided "
+               "that the following conditions\r\n * are met:\r\n",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+               "granted, provided that the above\ncopyright notice appears in all copies.",
+        "": "Mozilla\n \t\npublic license",
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(notices.items()), "doc_id string, text string"))
+    assert {r.doc_id: r.labels for r in found.select("doc_id", "license.labels").collect()} == {k: k for k in notices}
+
+
 def test_token_counts_equal_the_library(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
