@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,9 @@ SPACE = "▁"
 CACHED_WORDS = 400_000
 #: Prefixes of words kept likewise.
 CACHED_PREFIXES = 1_000_000
+#: Characters of a word kept between texts at most. The prefixes of a longer one would
+#: take memory by the square of its length.
+CACHED_LENGTH = 64
 
 
 @dataclass
@@ -112,33 +116,54 @@ class Vocabulary:
             known.clear()
         if not known:
             known[""] = (0, "")
-        done = len(word) - 1
+        done = max(0, len(word) - 1)
         while word[:done] not in known:
             done -= 1
-        ranks, longest = self.ranks, self.longest
+        before = lambda start: known[word[:start]]
         for end in range(done + 1, len(word) + 1):
-            for start in range(max(0, end - longest), end):
-                token = word[start:end]
-                in_vocabulary = token in ranks
-                if in_vocabulary or start == end - 1:
-                    count, last = known[word[:start]]
-                    if start == 0 or self.apart(last, token):
-                        known[word[:end]] = (count + (1 if in_vocabulary else len(token.encode())), token)
-                        break
+            known[word[:end]] = self._next(word, end, before)
         return known[word]
 
-    def word_counts(self, word: str) -> list[int]:
+    def _next(self, word: str, end: int, before: Callable[[int], tuple[int, str]]) -> tuple[int, str]:
+        """Tokens of the prefix up to `end` and the last of them, from those of shorter prefixes."""
+        ranks = self.ranks
+        for start in range(max(0, end - self.longest), end):
+            token = word[start:end]
+            in_vocabulary = token in ranks
+            if in_vocabulary or start == end - 1:
+                count, last = before(start)
+                if start == 0 or self.apart(last, token):
+                    return count + (1 if in_vocabulary else len(token.encode())), token
+        raise ValueError(f"no token ends at character {end}")
+
+    def _long_counts(self, word: str) -> array:
+        """Tokens of each prefix of a long word, from the empty one on; none is kept for other words."""
+        counts, sizes = array("q", [0]), array("q", [0])
+        before = lambda start: (counts[start], word[start - sizes[start] : start])
+        for end in range(1, len(word) + 1):
+            count, last = self._next(word, end, before)
+            counts.append(count)
+            sizes.append(len(last))
+        return counts
+
+    def word_counts(self, word: str) -> Sequence[int]:
         """Tokens of each prefix of a word, from the empty one on."""
+        if len(word) > CACHED_LENGTH:
+            return self._long_counts(word)
         return [self._ended(word[:end])[0] for end in range(len(word) + 1)]
 
     def word_total(self, word: str) -> int:
         """Tokens of a whole word, from those of its parts."""
         count = self.words.get(word)
         if count is None:
-            count = sum(self._ended(part)[0] for part in self.split(word))
-            if len(self.words) >= CACHED_WORDS:
-                self.words.clear()
-            self.words[word] = count
+            count = sum(
+                self._ended(part)[0] if len(part) <= CACHED_LENGTH else self._long_counts(part)[-1]
+                for part in self.split(word)
+            )
+            if len(word) <= CACHED_LENGTH:
+                if len(self.words) >= CACHED_WORDS:
+                    self.words.clear()
+                self.words[word] = count
         return count
 
     def split(self, word: str) -> list[str]:

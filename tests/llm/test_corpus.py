@@ -3,6 +3,7 @@
 import itertools
 import os
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -156,6 +157,19 @@ def test_token_counts_equal_the_library(spark):
         assert vocabulary.prefix_counts(text).tolist() == [len(library.encode(text[:k])) for k in range(len(text) + 1)]
 
 
+def test_long_words_take_little_memory():
+    from shoptrail.llm import tokens
+
+    vocabulary = tokens.Vocabulary({"ha": 1.0, "haha": 2.0})
+    tracemalloc.start()
+    try:
+        assert tokens.text_total(vocabulary, "x " + "ha" * 5000) == 3 + 1 + 3 + 2500
+        assert vocabulary.prefix_counts("ha" * 5000)[[1, 2, 4, 6, -1]].tolist() == [4, 4, 4, 5, 3 + 2500]
+        assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_empty_tables(spark, nothing):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert neardup.near_duplicates(nothing).count() == 0
