@@ -88,24 +88,31 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     first_word and n_words say where it stands, first_doc_id which document has
     any of it first. `n_repeated` are its words that stand earlier elsewhere,
     in a smaller doc_id or before in the text; a passage with none is the
-    original. Texts that are null or have no repeated passage give no row.
+    original. A null doc_id counts as the greatest. Texts that are null or have
+    no repeated passage give no row.
     """
-    pieces = docs.select("doc_id", F.explode(chunks(F.col("text"))).alias("c")).select("doc_id", "c.*")
+    pieces = docs.select(
+        "doc_id", F.xxhash64("text").alias("_text"), F.explode(chunks(F.col("text"))).alias("c")
+    ).select("doc_id", "_text", "c.*")
     copies = (
         pieces.groupBy("digest").agg(F.count("*").alias("_copies"), F.min("doc_id").alias("first_doc_id"))
         .where("_copies > 1").select("digest", "first_doc_id")
     )
-    found = pieces.join(copies, "digest").withColumn("_later", F.col("again") | (F.col("doc_id") != F.col("first_doc_id")))
-    order = Window.partitionBy("doc_id").orderBy("at")
+    found = pieces.join(copies, "digest").withColumn("_later", F.col("again") | ~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
+    # Rows with one doc_id and text have equal chunks, so any of those at one place can go to any of the rows.
+    # A row number made up front would change when a task runs again on shuffled rows.
+    same = Window.partitionBy("doc_id", "_text").orderBy("at")
+    found = found.withColumn("_row", F.row_number().over(same) - F.rank().over(same))
+    order = Window.partitionBy("doc_id", "_text", "_row").orderBy("at")
     broken = F.coalesce(F.lag(F.col("at") + F.col("n_words")).over(order) != F.col("at"), F.lit(True))
     runs = found.withColumn("_new", broken.cast("int")).withColumn("_run", F.sum("_new").over(order))
     return (
-        runs.groupBy("doc_id", "_run").agg(
+        runs.groupBy("doc_id", "_text", "_row", "_run").agg(
             F.min("at").alias("first_word"), F.sum("n_words").alias("n_words"),
             F.sum(F.when(F.col("_later"), F.col("n_words")).otherwise(0)).alias("n_repeated"),
             F.min("first_doc_id").alias("first_doc_id"),
         )
-        .where(F.col("n_words") >= least_words).drop("_run")
+        .where(F.col("n_words") >= least_words).drop("_text", "_row", "_run")
     )
 
 

@@ -103,6 +103,15 @@ def test_copied_passages_are_found_after_insertions(spark):
     assert {(r.doc_id, r.first_doc_id, r.n_repeated > 0) for r in found} == {(1, 1, False), (2, 1, True)}
 
 
+def test_passages_stay_whole_in_repeated_rows(spark):
+    passage = prose(4, 61)
+    rows = [(1, passage), (1, passage), (2, passage), (None, passage), (None, passage), (None, "other " + passage)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(r.doc_id) for r in found) == ["1", "1", "2", "None", "None", "None"]
+    assert [r.n_words for r in found if r.first_word == 0] == [61] * 5
+    assert all(r.n_words > 50 and r.n_repeated == (0 if r.doc_id == 1 else r.n_words) for r in found)
+
+
 def test_audit_locates_each_damaged_record(spark):
     rows = [(f, 5000 * k, bytes([k % 251]) * 20) for f in range(2) for k in range(300)]
     damaged = [r for r in rows if r[:2] != (0, 50000)]
