@@ -19,6 +19,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How texts are cut before they are encoded, as the vocabulary's publisher states it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces, and pairs of tokens, that each task's process keeps at most.
-KEPT_ENTRIES = 500_000
+KEPT_ENTRIES = 150_000
 #: Characters of a piece that is kept, at most.
 KEPT_LENGTH = 40
 #: Characters of a text that are cut into pieces at a time, about.
@@ -64,7 +65,6 @@ class BytePairs:
     pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
-        import ahocorasick
         import regex
 
         if any(bytes([b]) not in self.ranks for b in range(256)):
@@ -72,17 +72,27 @@ class BytePairs:
         self.by_text = {token.decode("latin-1"): rank for token, rank in self.ranks.items()}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.by_text))
-        self.automaton = ahocorasick.Automaton()
-        for token in self.by_text:
-            self.automaton.add_word(token, len(token))
-        self.automaton.make_automaton()
         self.cut = regex.compile(self.pattern).findall
         # No piece crosses a single space with something else on both sides.
         self.border = regex.compile(r"(?<=\S) (?=\S)")
-        self.borders = Vocabulary(self.by_text)
         self.beside: dict[tuple[str, str], bool] = {}
         self.pieces = _Pieces(self._piece_ids)
 
+    # Decoding alone needs neither of these.
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for token in self.by_text:
+            automaton.add_word(token, len(token))
+        automaton.make_automaton()
+        return automaton
+
+    @cached_property
+    def borders(self) -> Vocabulary:
+        return Vocabulary(self.by_text)
+
     @classmethod
     def load(cls, path: str) -> BytePairs:
         """From a file with a token in base64 and its rank on each line."""
