@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,5 +47,5 @@ def checkout_chances(cases: DataFrame, train_before: str) -> DataFrame:
     model = LogisticRegression(labelCol="label", regParam=0.001).fit(
         vectors.transform(known.withColumn("label", F.col("checked_out").cast("double")))
     )
-    scored = model.transform(vectors.transform(later))
-    return scored.select(*SESSION_KEY, "checked_out", vector_to_array("probability")[1].alias("probability"))
+    score = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return later.select(*SESSION_KEY, "checked_out", (1 / (1 + F.exp(-score))).alias("probability"))

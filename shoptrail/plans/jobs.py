@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +21,21 @@ from shoptrail.operators import offsets, quality
 from shoptrail.operators.events import distinct_records, encode_events, events_table, format_records
 from shoptrail.operators.metrics import clean_samples
 from shoptrail.operators.windows import window_counts
-from shoptrail.plans import common
+from shoptrail.plans import common, reports
 from shoptrail.schema import COMMIT_SCHEMA, RECORD_KEY, WINDOW_COUNT_COLUMNS
+from shoptrail.sinks.collection import VersionedCollection
 from shoptrail.sinks.documents import DocumentCollection
 from shoptrail.sinks.push import FolderReceiver
 from shoptrail.sinks.topics import publish_records, publish_to_folders
+from shoptrail.sinks.versions import VersionedFolder
+from shoptrail.sources.files import file_index, in_unread_files
 from shoptrail.sources.tables import path_exists, read_table
 from shoptrail.sources.topics import first_start_position, published_since, stream_records, stream_table
 from shoptrail.streaming.jobs import (
     FanOut,
+    counted_records,
     run_to_end,
-    start_clock_sampled_totals,
+    start_clock_samples,
     start_subscription,
     start_topic_metrics,
     start_window_documents,
@@ -114,13 +120,21 @@ def event_publish_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out).select(*RECORD_KEY, "payload")
 
 
-def read_new_records(spark: SparkSession, records: DataFrame, folder: str, group: str, earlier: DataFrame | None = None) -> DataFrame:
+def read_new_records(
+    spark: SparkSession,
+    records: DataFrame,
+    folder: str,
+    group: str,
+    earlier: DataFrame | None = None,
+    index: DataFrame | None = None,
+) -> DataFrame:
     """Render the records that a consumer group has not read yet.
 
     The group's commits are kept in ``folder`` and the next run starts there.
     ``earlier`` holds commits made elsewhere. A partition without a commit is
     read from its earliest record. The commit follows the written text, so a
-    run that fails is repeated in full.
+    run that fails is repeated in full. With an ``index`` of their files only
+    those with unread records are opened.
     """
     run = f"run-{uuid.uuid4().hex[:12]}"
     commits = spark.createDataFrame([], COMMIT_SCHEMA) if earlier is None else earlier.select(*COMMIT_SCHEMA.fieldNames())
@@ -130,6 +144,8 @@ def read_new_records(spark: SparkSession, records: DataFrame, folder: str, group
     start = offsets.latest_offset_commits(commits.filter(F.col("group_id") == group)).select(
         "topic", "partition", F.col("committed_offset").alias("start_offset")
     )
+    if index is not None:
+        records = in_unread_files(records, index, start)
     unread = records.join(start, ["topic", "partition"], "left").filter(
         F.col("offset") >= F.coalesce("start_offset", F.lit(0))
     )
@@ -147,9 +163,10 @@ def event_reader_job(
     """Replay the shopping topics for a consumer group from its committed
     offsets (or the earliest record) as text. A later run with the same
     ``folder`` returns only what is new."""
+    folder = folder or run_folder(spark, f"reader-{group}")
     return read_new_records(
-        spark, common.shopping_records(spark, base), folder or run_folder(spark, f"reader-{group}"), group,
-        read_table(spark, base, "offset_commits"),
+        spark, common.shopping_records(spark, base), folder, group, read_table(spark, base, "offset_commits"),
+        file_index(spark, common.records(spark, base), os.path.join(folder, "files")),
     )
 
 
@@ -162,6 +179,20 @@ def batch_window_documents_job(spark: SparkSession, base: str, collection: str |
     return docs.read(spark).select(*WINDOW_COUNT_COLUMNS)
 
 
+def collection_compaction_job(spark: SparkSession, base: str, small_files: int = 100) -> DataFrame:
+    """Fill a collection with the closed windows of an hourly stream, upsert a
+    full recount, then merge the small files; the documents of each version."""
+    late = reports.late_events(spark, base).select(*WINDOW_COUNT_COLUMNS)
+    docs = VersionedCollection(spark, run_folder(spark, "compacted-documents"), late.schema)
+    recount = window_counts(common.events(spark, base, ["shopping_timestamp", "action_type"]), "action_type")
+    # Hourly batches leave a small file each.
+    docs.upsert(late.repartition(small_files, F.date_trunc("hour", "window_end")))
+    docs.upsert(recount)
+    steps = range(1, docs.compact() + 1)
+    shown = [docs.read(step).select(F.lit(step).alias("version"), *WINDOW_COUNT_COLUMNS) for step in steps]
+    return reduce(DataFrame.unionByName, shown)
+
+
 # --- streaming jobs ------------------------------------------------------
 
 def _collected_windows(spark: SparkSession, docs: DocumentCollection) -> DataFrame:
@@ -210,7 +241,7 @@ def publish_subscribe_job(spark: SparkSession, base: str) -> DataFrame:
     and count actions per minute."""
     root = run_folder(spark, "published-topics")
     timed = common.events(spark, base).filter(F.col("shopping_timestamp").isNotNull())
-    publish_records(encode_events(timed, keep=["topic"]), os.path.join(root, "topics"))
+    publish_records(encode_events(timed, keep=["topic"]), VersionedFolder(spark, os.path.join(root, "topics")))
     docs = DocumentCollection(os.path.join(root, "documents"))
     run_to_end(start_window_documents(
         stream_records(spark, os.path.join(root, "topics")), docs, os.path.join(root, "checkpoint"),
@@ -230,8 +261,7 @@ def topic_metrics_job(spark: SparkSession, base: str) -> DataFrame:
     folder = os.path.join(root, "exposition")
     run_to_end(
         start_topic_metrics(
-            record_stream(spark, base), folder, os.path.join(root, "checkpoint"),
-            topics=common.shopping_topics(spark, base), state_partitions=spark.sparkContext.defaultParallelism,
+            record_stream(spark, base), folder, os.path.join(root, "checkpoint"), topics=common.shopping_topics(spark, base)
         )
     )
     return spark.read.text(folder).withColumnRenamed("value", "line")
@@ -280,20 +310,26 @@ def window_fanout_job(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
-def clock_sampled_topic_totals(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
-    """Per-topic running totals stamped with the processing time of each
-    micro-batch; the stored records drain as fast as they can be read."""
+def clock_sampled_topic_totals(
+    spark: SparkSession, base: str, interval: str = "15 seconds", idle_samples: int = 1
+) -> DataFrame:
+    """Per-topic running totals sampled on the clock while the stored records
+    are counted, and ``idle_samples`` times after nothing new comes."""
     root = run_folder(spark, "clock-samples")
-    folder = os.path.join(root, "samples")
-    use_utc(spark)
-    source = stream_table(spark, base, RECORDS_FILE, max_files_per_trigger=files_per_batch)
-    run_to_end(
-        start_clock_sampled_totals(
-            source, folder, os.path.join(root, "checkpoint"),
-            topics=common.shopping_topics(spark, base), state_partitions=spark.sparkContext.defaultParallelism, trigger={"availableNow": True},
-        )
-    )
-    return spark.read.parquet(folder).select("topic", "sample_time", "total", "batch_id")
+    folder, checkpoint = os.path.join(root, "samples"), os.path.join(root, "checkpoint")
+    sampling = start_clock_samples(counted_records(spark, checkpoint), folder, os.path.join(root, "clock"), interval)
+    try:
+        run_to_end(start_topic_metrics(
+            record_stream(spark, base), os.path.join(root, "exposition"), checkpoint, topics=common.shopping_topics(spark, base)
+        ))
+        counted = datetime.now(timezone.utc).isoformat()
+        # A tick that began earlier may have missed the last records.
+        while sum(p["timestamp"] > counted and "addBatch" in p["durationMs"] for p in sampling.recentProgress) < idle_samples:
+            if sampling.awaitTermination(1):
+                raise RuntimeError("the sampling stopped")
+    finally:
+        sampling.stop()
+    return spark.read.schema("topic string, sample_time timestamp, total bigint, batch_id bigint").parquet(folder).drop("batch")
 
 
 def subscribe_topics_job(spark: SparkSession, base: str, first_start: str = EXPORT_FIRST_START) -> DataFrame:
@@ -304,7 +340,7 @@ def subscribe_topics_job(spark: SparkSession, base: str, first_start: str = EXPO
     run_to_end(
         start_subscription(
             spark, record_stream(spark, base), out, os.path.join(root, "checkpoint"),
-            topics=common.shopping_topics(spark, base), state_partitions=spark.sparkContext.defaultParallelism, first_start=first_start,
+            topics=common.shopping_topics(spark, base), first_start=first_start,
         )
     )
     return spark.read.parquet(out).select("topic", "partition", "offset", "timestamp", "value")
