@@ -174,16 +174,16 @@ def stream_batch_reconcile(
     )
 
 
-def window_close_latency(
+def closed_windows(
     events: DataFrame,
     window: str = WINDOW,
     delay: str = WATERMARK_DELAY,
     batches: DataFrame | None = None,
 ) -> DataFrame:
-    """For every window with a kept record, the arrival batch after which
-    the watermark first reached its end (the batch that lets it close), and
-    how much publish time passed between the window's end and the end of
-    that batch. Windows the watermark never reaches are left out.
+    """Counts of the windows that the watermark reaches, each with the arrival
+    batch after which it first did (``closed_by_batch``) and the batch after
+    that, which a stream emits the window in (``emitted_in_batch``; null if the
+    window closes after the last one).
 
     Batch b closes the window ends in (watermark after the previous batch,
     watermark after b]. That range join is an equi-join on the hour of the
@@ -195,12 +195,13 @@ def window_close_latency(
     order = Window.orderBy("batch_start")
     ranges = batches.select(
         "batch_start",
+        F.lead("batch_start").over(order).alias("next_batch"),
         F.lag("watermark_after").over(order).alias("low"),
         F.col("watermark_after").alias("high"),
     ).filter(F.col("high").isNotNull() & (F.col("low").isNull() | (F.col("high") > F.col("low"))))
     first_hour = F.date_trunc("hour", F.coalesce("low", "high"))
     spread = ranges.select(
-        "batch_start", "low", "high",
+        "batch_start", "next_batch", "low", "high",
         F.explode(F.sequence(first_hour, F.date_trunc("hour", "high"), F.expr("INTERVAL 1 HOUR"))).alias("hour"),
     )
     # The first closing batch has no lower bound: every earlier window end
@@ -215,11 +216,28 @@ def window_close_latency(
     matched = closed.join(spread, "hour").filter(
         (F.col("window_end") <= F.col("high")) & (F.col("low").isNull() | (F.col("window_end") > F.col("low")))
     )
-    batch_end = F.col("batch_start") + F.expr("INTERVAL 1 HOUR")
     return matched.select(
         "window_start",
         "window_end",
         "action_type",
+        "event_count",
         F.col("batch_start").alias("closed_by_batch"),
-        (F.unix_micros(batch_end) - F.unix_micros("window_end")).cast("double").alias("close_delay_us"),
-    ).withColumn("close_delay_seconds", F.col("close_delay_us") / 1_000_000).drop("close_delay_us")
+        F.col("next_batch").alias("emitted_in_batch"),
+    )
+
+
+def window_close_latency(
+    events: DataFrame,
+    window: str = WINDOW,
+    delay: str = WATERMARK_DELAY,
+    batches: DataFrame | None = None,
+) -> DataFrame:
+    """For every window with a kept record, the arrival batch after which
+    the watermark first reached its end (the batch that lets it close), and
+    how much publish time passed between the window's end and the end of
+    that batch. Windows the watermark never reaches are left out."""
+    batch_end = F.col("closed_by_batch") + F.expr("INTERVAL 1 HOUR")
+    delay_us = (F.unix_micros(batch_end) - F.unix_micros("window_end")).cast("double")
+    return closed_windows(events, window, delay, batches).select(
+        "window_start", "window_end", "action_type", "closed_by_batch", (delay_us / 1_000_000).alias("close_delay_seconds")
+    )

@@ -324,5 +324,10 @@ def window_close_latency(spark: SparkSession, base: str) -> DataFrame:
     return arrival.window_close_latency(common.events(spark, base, TIME_ACTION), batches=_thresholds(spark, base))
 
 
+def closed_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Closed-window counts with the hourly batch that a stream emits each in."""
+    return arrival.closed_windows(common.events(spark, base, TIME_ACTION), batches=_thresholds(spark, base))
+
+
 def stream_batch_reconcile(spark: SparkSession, base: str) -> DataFrame:
     return arrival.stream_batch_reconcile(common.events(spark, base, TIME_ACTION), batches=_thresholds(spark, base))
