@@ -56,6 +56,9 @@ def _main(rng: random.Random) -> str:
         tag = rng.choices(["p", "h2", "li", "blockquote", "pre", "td"], [12, 2, 2, 1, 1, 1])[0]
         text = _words(rng, 1, 60) + rng.choice([".", ".", "", ":", "!"])
         parts.append(f"<{tag} data-main>{text}</{tag}>")
+        if rng.random() < 0.1:
+            links = (f'<li data-main><a href="/x">{_words(rng, 1, 9)}</a></li>' for _ in range(rng.randint(1, 5)))
+            parts.append(f"<ul>{''.join(links)}</ul>")
     return "".join(parts)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import html as entities
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -27,16 +28,23 @@ from .tables import read_table
 TRAINING_PAGES = 800
 
 #: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|title|textarea|select|svg|iframe"
+HIDDEN = "script|style|noscript|template|title|textarea|select|iframe"
+#: What stands in a tag after its name. As browsers read it, a quote has a meaning only right after "="; elsewhere it is
+#: part of a name or value. One that is never closed counts as part of a value too, so that it hides no text.
+ATTRIBUTES = r"""(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+)*+"""
+#: Comments, hidden elements and tags. Each ends with the page at the latest, and nothing is read twice in search of an end.
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<(?:({HIDDEN})(?=[\s/>]){ATTRIBUTES}|(svg)(?=[\s/>]){ATTRIBUTES}(?<!/))>.*?(?:</(?:\1|\2)(?=[\s/>])[^>]*+>?|\Z)"
+    rf"|<(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>{ATTRIBUTES})>?"
+    rf"|<(?:[!?]|/(?![a-zA-Z]))[^>]*+>?",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Tags that stand inside a block and don't end it.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "sub sup svg time tt u var wbr".split()
 )
 #: Tags that hold nothing.
 EMPTY = frozenset("area base col embed hr input link meta param source track".split())
@@ -64,6 +72,7 @@ def blocks(page: str) -> list[Block]:
     """The leaf blocks of a page that have text, in page order."""
     out: list[Block] = []
     stack: list[tuple[str, frozenset[str], bool]] = [("", frozenset(), False)]
+    unclosed: Counter[str] = Counter()
     parts: list[str] = []
     at = linked = 0
     in_link = False
@@ -81,24 +90,27 @@ def blocks(page: str) -> list[Block]:
             parts.append(page[at : match.start()])
             linked += in_link * (match.start() - at)
         at = match.end()
-        tag = (match[3] or "").lower()
+        tag = (match["tag"] or "").lower()
         if not tag:
             continue
         if tag in INLINE:
-            in_link = not match[2] if tag == "a" else in_link
+            in_link = not match["closing"] if tag == "a" else in_link
             if tag == "br":
                 parts.append(" ")
             continue
         close()
-        if match[2]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
+        if match["closing"]:
+            # A closing tag that nothing open matches closes nothing.
+            while unclosed[tag]:
+                last = stack.pop()[0]
+                unclosed[last] -= 1
+                if last == tag:
                     break
         elif tag not in EMPTY:
             if stack[-1][0] == "p" or stack[-1][0] == tag and tag in SIBLINGS:
-                stack.pop()
-            stack.append((tag, _below(stack[-1][1], tag, match[4]), "data-main" in match[4]))
+                unclosed[stack.pop()[0]] -= 1
+            unclosed[tag] += 1
+            stack.append((tag, _below(stack[-1][1], tag, match["attributes"]), "data-main" in match["attributes"]))
     parts.append(page[at:])
     close()
     return out
