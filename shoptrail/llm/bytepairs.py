@@ -31,7 +31,7 @@ from .tokens import Vocabulary
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How texts are cut before they are encoded, as the vocabulary's publisher states it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded pieces, and pairs of tokens, that each task's process keeps at most.
+#: Encoded pieces, and pairs of tokens, that each task's process keeps at most; of pieces, as many older ones besides.
 KEPT_ENTRIES = 150_000
 #: Characters of a piece that is kept, at most.
 KEPT_LENGTH = 40
@@ -40,15 +40,21 @@ STRETCH = 1 << 20
 
 
 class _Pieces(dict):
-    """Packed ids by piece of text; a new piece is encoded when first asked for."""
+    """Packed ids by piece of text; a new piece is encoded when first asked for.
+
+    When it is full, all pieces become old ones. Those asked for again come back,
+    and the rest go when it is full the next time.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]) -> None:
         self.encode = encode
+        self.old: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(piece)
+        ids = self.old.get(piece) or self.encode(piece)
         if len(piece) <= KEPT_LENGTH:
             if len(self) >= KEPT_ENTRIES:
+                self.old = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -76,6 +82,7 @@ class BytePairs:
         # No piece crosses a single space with something else on both sides.
         self.border = regex.compile(r"(?<=\S) (?=\S)")
         self.beside: dict[tuple[str, str], bool] = {}
+        self.shorter: dict[str, str] = {}
         self.pieces = _Pieces(self._piece_ids)
 
     # Decoding alone needs neither of these.
@@ -121,37 +128,43 @@ class BytePairs:
         return known
 
     def _longest(self, text: str, at: int) -> str:
-        ahead = text[at : at + self.longest]
-        return ahead[: next(self.automaton.iter_long(ahead))[1]]
+        return text[at : next(self.automaton.iter_long(text, at, min(at + self.longest, len(text))))[0] + 1]
 
     def _shorter(self, token: str) -> str:
         """The longest token that a token starts with, other than itself; empty if there is none."""
-        size = len(token) - 1
-        while size and token[:size] not in self.by_text:
-            size -= 1
-        return token[:size]
+        known = self.shorter.get(token)
+        if known is None:
+            size = len(token) - 1
+            while size and token[:size] not in self.by_text:
+                size -= 1
+            known = self.shorter[token] = token[:size]
+        return known
 
     def split(self, text: str) -> list[str]:
         """The tokens of a piece, its bytes given as Latin-1 characters."""
         if text in self.by_text:
             return [text]
         found: list[str] = []
-        at, dead = 0, bytearray(len(text) + 1)
+        known, size = self.beside.get, len(text)
+        at, last, dead = 0, "", bytearray(size + 1)
         token = self._longest(text, 0)
         while True:
             end = at + len(token)
-            if not dead[end] and self.fits(found[-1] if found else "", token):
-                found.append(token)
-                if end == len(text):
-                    return found
-                at, token = end, self._longest(text, end)
-                continue
+            if not dead[end]:
+                fits = known((last, token))
+                if fits or fits is None and self.fits(last, token):
+                    found.append(token)
+                    if end == size:
+                        return found
+                    at, last, token = end, token, self._longest(text, end)
+                    continue
             token = self._shorter(token)
             while not token:
                 dead[at] = 1
-                last = found.pop()
+                found.pop()
                 at -= len(last)
                 token = self._shorter(last)
+                last = found[-1] if found else ""
 
     def _piece_ids(self, piece: str) -> bytes:
         return array("I", map(self.by_text.__getitem__, self.split(piece.encode().decode("latin-1")))).tobytes()
