@@ -32,7 +32,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How texts are cut before they are encoded, as the vocabulary's publisher states it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces, and pairs of tokens, that each task's process keeps at most; of pieces, as many older ones besides.
-KEPT_ENTRIES = 150_000
+KEPT_ENTRIES = 100_000
 #: Characters of a piece that is kept, at most.
 KEPT_LENGTH = 40
 #: Characters of a text that are cut into pieces at a time, about.
