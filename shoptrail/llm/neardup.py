@@ -1,13 +1,14 @@
-"""Near-duplicate documents by bottom-k sketches.
+"""Near-duplicate documents by banded minhashes.
 
-Each text is the set of its word shingles, and its sketch the `SKETCH` smallest
-fingerprints of them under one hash function. Equal sets are taken together
-first. Inverted lists of retained values then find the pairs that overlap:
+Each text is the set of its word shingles. `HASHES` hash functions each keep
+the smallest value they give a set, and two sets agree in such a minhash as
+often as they overlap. Equal sets are taken together first.
 
-* A document is entered under the values that are rarest in all sketches, as
-  many as any sketch close enough must share `OVERLAP` of.
-* Pairs that meet in `OVERLAP` short lists are compared by length and by the
-  estimate that their joint sketch gives, and verified on the full sets.
+* A document is listed under the hash of each `BAND` minhashes. Sets as similar
+  as `SIMILARITY` miss each other in all lists once in ten million times, and
+  unrelated ones hardly ever meet, however many documents there are.
+* Pairs that meet in short lists are compared by size and by how many minhashes
+  agree, and verified on the full sets.
 * In a long list each document is compared with the first. Those that stay
   apart from the list's main component are then compared with the whole list,
   in blocks, so that no link is lost and no list is expanded into its pairs.
@@ -26,23 +27,22 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.graph import components
 
-from .tables import checkpointed, read_documents
+from .tables import checkpointed, read_documents, stored
 from .words import Words, mix, shingles, text_blocks
 
 SHINGLE_WORDS = 2
 SIMILARITY = 80  # per cent
-SKETCH = 64
-#: Values that the sketches of two similar texts share at least, and the least
-#: similarity that their joint sketch shows: each five deviations below the mean.
-SHARED = 36
-ESTIMATE = 0.55
-#: Lists that similar texts share at least.
-OVERLAP = 3
-#: Slots in which the frequency of retained values is counted.
-SLOT_BITS = 16
+BAND = 4
+HASHES = 32 * BAND
+#: Minhashes that similar sets agree in at least: five deviations below the mean.
+AGREEING = 78
+#: Shingles that are hashed at a time.
+HASHED_VALUES = 1 << 18
 LONG_LIST = 64
 BLOCK_ROWS = 1000
 
+_FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """Sorted distinct shingle fingerprints of each text; a text with fewer words is one shingle."""
@@ -57,96 +57,84 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndar
                 yield shingles(words[low:high], high - low) if high > low else its[:0]
 
 
-def _long_lists(rows: list[np.ndarray]) -> pa.Array:
-    ends = np.concatenate([[0], np.cumsum([len(x) for x in rows])]).astype(np.int32)
-    values = np.concatenate(rows) if rows else np.empty(0, np.uint64)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
+def minhashes(sets: list[np.ndarray]) -> np.ndarray:
+    """The smallest value that each hash function gives each set, one row a set; no set may be empty."""
+    values = np.concatenate(sets)
+    starts = np.cumsum([0, *(len(x) for x in sets[:-1])])
+    return np.stack([np.minimum.reduceat(values * factor, starts) for factor in _FACTORS], axis=1)
+
+
+def band_values(least: np.ndarray) -> np.ndarray:
+    """One value for each band of minhashes, told apart by its place."""
+    bands = least.reshape(len(least), HASHES // BAND, BAND)
+    out = np.arange(1, bands.shape[1] + 1, dtype=np.uint64) * np.uint64(0x2545F4914F6CDD1D)
+    for k in range(BAND):
+        out = mix(out ^ bands[:, :, k])
+    return out
+
+
+def _runs(sets: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Runs of whole sets with about `HASHED_VALUES` values."""
+    run, n = [], 0
+    for its in sets:
+        run.append(its)
+        n += len(its)
+        if n >= HASHED_VALUES:
+            yield run
+            run, n = [], 0
+    if run:
+        yield run
 
 
 def sketch(text: Column, size: int = SHINGLE_WORDS) -> Column:
-    """struct(n, digest, sketch): size of the set, a fingerprint of it, its smallest values."""
+    """struct(n, digest, signature, bands): size of the set, a fingerprint of it,
+    a byte of each minhash, and the values it is listed under."""
 
     def make(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            n, digest, least = [], [], []
-            for its in shingle_sets(texts, size):
-                n.append(len(its))
-                digest.append(mix(its * np.uint64(0x2545F4914F6CDD1D)).sum(dtype=np.uint64))
-                least.append(its[:SKETCH])
+            n, digest, signatures, bands = [], [], [], []
+            for run in _runs(shingle_sets(texts, size)):
+                n += [len(its) for its in run]
+                digest += [mix(its * np.uint64(0x2545F4914F6CDD1D)).sum(dtype=np.uint64) for its in run]
+                full = [its for its in run if len(its)]
+                least = minhashes(full) if full else np.empty((0, HASHES), np.uint64)
+                found = zip(least.astype(np.uint8), band_values(least).view(np.int64))
+                for its in run:
+                    signature, values = next(found) if len(its) else (None, None)
+                    signatures.append(None if signature is None else signature.tobytes())
+                    bands.append(values)
             yield pa.StructArray.from_arrays(
-                [pa.array(n, pa.int64()), pa.array(np.array(digest, np.uint64).view(np.int64)), _long_lists(least)],
-                names=["n", "digest", "sketch"],
+                [
+                    pa.array(n, pa.int64()), pa.array(np.array(digest, np.uint64).view(np.int64)),
+                    pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+                ],
+                names=["n", "digest", "signature", "bands"],
             )
 
-    return F.arrow_udf(make, "struct<n: long, digest: long, sketch: array<long>>")(text)
-
-
-def _slot(values: np.ndarray) -> np.ndarray:
-    return (mix(values) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
-def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column and how many each row has."""
-    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
-    return lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), sizes
-
-
-def slot_counts(sets: DataFrame) -> np.ndarray:
-    """How many retained values of all sketches fall in each slot."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SLOT_BITS, np.int64)
-        for batch in batches:
-            total += np.bincount(_slot(_flat(batch.column(0))[0]), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"slot": used, "n": total[used]})
-
-    rows = sets.select("sketch").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << SLOT_BITS, np.int64)
-    counts[rows["slot"]] = rows["n"]
-    return counts
-
-
-def list_values(sketches: Column, counts: np.ndarray) -> Column:
-    """The values a document is listed under: the rarest of its sketch.
-
-    Two sets that share `o` of `k` values under one order must share `OVERLAP`
-    of the first k - o + OVERLAP. A set of up to 51 shingles has partners that are whole in
-    their sketches; for larger ones `SHARED` is a lower bound of `o`.
-    """
-
-    def choose(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            values, sizes = _flat(lists)
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((values, counts[_slot(values)], owner))
-            place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            whole = sizes * 100 <= SKETCH * SIMILARITY
-            shared = np.where(whole, -(-sizes * SIMILARITY // 100), SHARED)
-            keep = place < np.repeat(sizes - shared + OVERLAP, sizes)
-            kept = np.bincount(owner[keep], minlength=len(sizes))
-            ends = np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(values[order][keep].view(np.int64)))
-
-    return F.arrow_udf(choose, "array<long>")(sketches)
+    return F.arrow_udf(make, "struct<n: long, digest: long, signature: binary, bands: array<long>>")(text)
 
 
 def _near_sizes(a: str, b: str) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILARITY
 
 
-def _estimate(a: str, b: str) -> Column:
-    """Share of the joint sketch that both have."""
-    both = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
-    return F.size(F.array_intersect(both, F.array_intersect(a, b))) / F.size(both)
+def _agreeing(a: str, b: str) -> Column:
+    """How many minhashes of two signatures agree."""
+
+    def count(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for sides in batches:
+            x, y = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, HASHES) for side in sides)
+            yield pa.array((x == y).sum(axis=1), pa.int64())
+
+    return F.arrow_udf(count, "long")(a, b)
 
 
 def likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sizes and joint sketch do not rule them out."""
+    """The pairs (a, b) whose sizes and signatures do not rule them out."""
     for side in "ab":
-        its = sets.select(F.col("id").alias(side), F.col("n").alias(f"_n{side}"), F.col("sketch").alias(f"_{side}"))
+        its = sets.select(F.col("id").alias(side), F.col("n").alias(f"_n{side}"), F.col("signature").alias(f"_{side}"))
         pairs = pairs.join(its, side)
-    return pairs.where(_near_sizes("_na", "_nb")).where(_estimate("_a", "_b") >= ESTIMATE).select("a", "b")
+    return pairs.where(_near_sizes("_na", "_nb")).where(_agreeing("_a", "_b") >= AGREEING).select("a", "b")
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -226,21 +214,20 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     kept. Texts without words stand alone. Repeated rows count as copies.
     """
     own = checkpointed(docs.select("doc_id", sketch(F.col("text"), size).alias("s")).select("doc_id", "s.*"))
-    sets = own.where("n > 0").groupBy("n", "digest").agg(F.min_by("sketch", "doc_id").alias("sketch"), F.min("doc_id").alias("id"))
-    sets = checkpointed(sets)
-    lists = sets.select("id", "n", F.explode(list_values(F.col("sketch"), slot_counts(sets))).alias("value"))
+    sets = own.where("n > 0").groupBy("n", "digest").agg(F.min_by(F.struct("signature", "bands"), "doc_id").alias("s"), F.min("doc_id").alias("id"))
+    sets = checkpointed(sets.select("n", "digest", "id", "s.*"))
+    lists = sets.select("id", "n", F.explode("bands").alias("value")).repartition("value")
     lengths = lists.groupBy("value").agg(F.count("*").alias("length"), F.min("id").alias("first")).where("length > 1")
     lists = checkpointed(lists.join(lengths, "value"))
     short = lists.where(F.col("length") <= LONG_LIST)
     left = short.select("value", F.col("id").alias("a"), F.col("n").alias("a_n"))
     right = short.select("value", F.col("id").alias("b"), F.col("n").alias("b_n"))
-    pairs = left.join(right, "value").where((F.col("a") < F.col("b")) & _near_sizes("a_n", "b_n"))
-    # A pair with a long list in common is found there, so its short ones may be fewer.
-    pairs = pairs.groupBy("a", "b").count().where(F.col("count") >= OVERLAP).select("a", "b")
+    pairs = left.join(right, "value").where((F.col("a") < F.col("b")) & _near_sizes("a_n", "b_n")).select("a", "b")
     long = lists.where(F.col("length") > LONG_LIST)
     firsts = long.select(F.col("first").alias("a"), F.col("id").alias("b")).where("a < b")
     pairs = checkpointed(likely(pairs.unionByName(firsts).distinct(), sets))
-    used = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(long.select("id")).distinct()
+    # Stored as a table its size is known, so that few ids are sent to the texts and not all texts to the ids.
+    used = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(long.select("id")).distinct())
     texts = checkpointed(docs.select(F.col("doc_id").alias("id"), "text").join(used, "id"))
     links = checkpointed(verified(pairs, texts, size))
     found = components(links)

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import random
 import re
 import tracemalloc
 
@@ -57,6 +58,16 @@ def test_long_lists_lose_no_link(spark, monkeypatch):
     assert {r.component_id for r in neardup.near_duplicates(rows).collect()} == {0}
 
 
+def test_unrelated_texts_of_common_words_do_not_meet(spark, monkeypatch):
+    compared, compare = [], neardup.compare_blocks
+    monkeypatch.setattr(neardup, "compare_blocks", lambda rows, size: compared.append(rows.count()) or compare(rows, size))
+    order = random.Random(3)
+    texts = [" ".join(order.choices("abcdefghijkl", k=12)) for _ in range(1500)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert neardup.near_duplicates(rows).count() == 1500
+    assert compared == [0]
+
+
 def test_new_shard_takes_rows_only_into_itself(spark):
     keys = spark.range(5000)
     old, new = (sharding.shard_of(F.col("id"), sharding.uniform_tree(n)) for n in (24, 25))
