@@ -209,6 +209,12 @@ def test_payload_field_types(spark):
     }
 
 
+def test_field_types_parse_each_payload_once(spark):
+    rows = spark.createDataFrame([("t", 0, 0, T0, b"{}")], REC)
+    plan = quality.payload_field_types(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
 def test_partition_rate_shares_sum_to_one(spark):
     rows = [("a", p, i, sec(s), b"x") for i, (p, s) in enumerate([(0, 1), (0, 2), (1, 3), (0, 70)])]
     got = sorted(map(tuple, traffic.partition_rate_per_minute(spark.createDataFrame(rows, REC)).collect()))
