@@ -207,8 +207,8 @@ def visitor_retention(events: DataFrame) -> DataFrame:
 
 def visitor_people(events: DataFrame) -> DataFrame:
     """Each visitor with the least visitor that a chain of shared sign-ins leads to."""
-    visitors = events.filter(F.col("visitor_id").isNotNull()).select("visitor_id", "user_id").distinct()
-    signed_in = checkpointed(visitors).filter(F.col("user_id").isNotNull())
+    visitors = checkpointed(events.filter(F.col("visitor_id").isNotNull()).select("visitor_id", "user_id").distinct())
+    signed_in = visitors.filter(F.col("user_id").isNotNull())
     least = signed_in.groupBy("user_id").agg(F.min("visitor_id").alias("b"))
     links = signed_in.join(least, "user_id").select(F.col("visitor_id").alias("a"), "b")
     return (
